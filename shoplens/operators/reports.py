@@ -21,14 +21,21 @@ def event_distribution(events: DataFrame) -> DataFrame:
     """Rows per raw event type with their share of all rows, largest first.
 
     A null type and a literal ``unknown`` are separate groups that are both labelled
-    ``unknown``. The share uses a window over the handful of aggregated rows only.
+    ``unknown``.
+    """
+    return event_mix_from_counts(events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count")))
+
+
+def event_mix_from_counts(counts: DataFrame) -> DataFrame:
+    """Label and share of per-type counts ``(event_type, count)``, largest first.
+
+    The share uses a window over the handful of aggregated rows only.
     """
-    counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
     everything = Window.partitionBy()
     return (
         counts.select(
             F.coalesce(F.col("event_type"), F.lit("unknown")).alias("action"),
-            F.col("count"),
+            F.col("count").cast("bigint").alias("count"),
             (F.lit(100.0) * F.col("count") / F.sum("count").over(everything)).alias("pct"),
             F.col("event_type"),
         )
