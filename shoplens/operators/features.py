@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import CLASS_CODES
+from shoplens.functions.moments import pairwise_moments, pearson_from_moments
 from shoplens.operators.profiling import DEFAULT_TARGET
 
 TARGET_CODE = "_target_code"
@@ -133,34 +134,22 @@ def _pearson(x: str, y: str):
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
-def _self_pearson(x: str):
-    v = F.col(x).cast("double")
-    return F.when((F.count(v) >= 2) & (F.min(v) < F.max(v)), F.lit(1.0))
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``columns`` (diagonal included), pairwise-complete.
 
-    One aggregation computes each unordered pair once; the mirrored pair reuses it.
+    One pass computes every pair's moments as per-task matrix products (see
+    ``shoplens.functions.moments``); the result names each pair by its columns.
     """
     columns = list(columns)
-    aggs, index = [], {}
-    for i, a in enumerate(columns):
-        index[(a, a)] = f"r{i}_{i}"
-        aggs.append(_self_pearson(a).alias(index[(a, a)]))
-        for j in range(i + 1, len(columns)):
-            b = columns[j]
-            name = f"r{i}_{j}"
-            index[(a, b)] = index[(b, a)] = name
-            aggs.append(_pearson(a, b).alias(name))
-    rows = F.array(
-        *[
-            F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(index[(a, b)]).alias("r"))
-            for a in columns
-            for b in columns
-        ]
+    spark = df.sparkSession
+    names = spark.createDataFrame(list(enumerate(columns)), "position int, name string")
+    moments = pairwise_moments(df, columns)
+    return (
+        moments.select("a", "b", pearson_from_moments(moments).alias("r"))
+        .join(F.broadcast(names.withColumnRenamed("position", "a").withColumnRenamed("name", "feature_a")), "a")
+        .join(F.broadcast(names.withColumnRenamed("position", "b").withColumnRenamed("name", "feature_b")), "b")
+        .select("feature_a", "feature_b", "r")
     )
-    return df.agg(*aggs).select(F.inline(rows))
 
 
 class MissingTarget(ValueError):
