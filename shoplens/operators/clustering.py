@@ -1,19 +1,31 @@
 """Buyer clustering and projection: k-means, elbow search and PCA.
 
-Points are buyers, features are z-scored with the population deviation. K-means is
-MLlib's (k-means|| starts, several seeds run as concurrent Spark jobs, the lowest cost
-kept), followed by Lloyd steps written as DataFrame aggregations until every point sits
-at its nearest centroid and every centroid is the mean of its members. Only the ``k``
-centroids travel to the driver; assignment is one array expression per row.
+Points are buyers, features are z-scored with the population deviation.
+
+K-means runs many configurations at once: every requested k times every seeded restart.
+MLlib fits one configuration per call, so an elbow search of nine k values with ten
+restarts would scan the points some two thousand times; here each pass serves all
+configurations together:
+
+* k-means++ seeding picks the next centre of every configuration in one pass, by
+  weighted sampling (the point with the largest ``log(u) / D^2`` wins, ``u`` a uniform
+  drawn from a hash of the point key, seed and step, so the draw does not depend on how
+  rows are partitioned);
+* each Lloyd step is one pass in which every task assigns its points to the nearest
+  centre of every configuration (NumPy over Arrow batches) and emits per-cluster sums;
+  Spark adds the sums per configuration and cluster.
+
+Only centres and per-cluster sums (configurations x k rows) reach the driver. The best
+restart per k is kept, clusters are numbered by their sorted centres, and the final
+assignment is one array expression per row (ties go to the lower cluster).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pandas as pd
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +35,7 @@ from shoplens.operators.features import zscore_population
 
 SEED = 42
 RESTARTS = 10
-MAX_LLOYD_STEPS = 100
+MAX_LLOYD_STEPS = 300
 
 
 def spend_features(priced: DataFrame) -> DataFrame:
@@ -66,66 +78,155 @@ def total_sum_of_squares(points: DataFrame) -> float:
     return float(sum((row[c] or 0.0) for c in dims) * n)
 
 
-def _member_means(points: DataFrame, assignment, dims: Sequence[str], k: int, previous: list[list[float]]) -> list[list[float]]:
-    rows = points.groupBy(assignment.alias("_c")).agg(*[F.avg(c).alias(c) for c in dims]).collect()
-    found = {r["_c"]: [r[c] for c in dims] for r in rows}
-    return [found.get(i, previous[i]) for i in range(k)]
-
-
-def lloyd(points: DataFrame, centroids: list[list[float]], max_steps: int = MAX_LLOYD_STEPS) -> list[list[float]]:
-    """Lloyd steps until the centroids are the means of their nearest members."""
-    dims = _dims(points)
-    k = len(centroids)
-    for _ in range(max_steps):
-        updated = _member_means(points, _nearest(centroids, dims), dims, k, centroids)
-        if np.allclose(np.array(updated), np.array(centroids), rtol=0.0, atol=0.0):
-            return updated
-        centroids = updated
-    return centroids
-
-
-def _fit(points: DataFrame, k: int, seed: int) -> tuple[float, list[list[float]]]:
-    dims = _dims(points)
-    vectors = VectorAssembler(inputCols=dims, outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="_v").fit(vectors)
-    return float(model.summary.trainingCost), [list(map(float, c)) for c in model.clusterCenters()]
-
-
-def _polish(points: DataFrame, start: list[list[float]]) -> tuple[list[list[float]], float]:
-    centroids = sorted(lloyd(points, start))
-    centroids = sorted(lloyd(points, centroids))
-    return centroids, inertia(points, centroids)
+def _kernels():
+    """NumPy helpers used inside tasks, created here so they travel with the task code."""
+
+    def uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
+        """Uniforms in (0, 1) from a SplitMix64 hash of the point key, seed and step."""
+        with np.errstate(over="ignore"):
+            z = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            z = z + np.uint64((seed * 1_000_003 + step * 7919) & 0xFFFFFFFFFFFFFFFF)
+            z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            z = z ^ (z >> np.uint64(31))
+        return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+    def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        d2 = np.zeros((x.shape[0], centres.shape[0]))
+        for j in range(x.shape[1]):
+            diff = x[:, j][:, None] - centres[:, j][None, :]
+            d2 += diff * diff
+        return d2
+
+    return uniform, squared_distances
+
+
+def _seed_step(points: DataFrame, key: str, dims: list[str], configs: list[tuple[int, int]], centres: dict[int, list], step: int) -> dict[int, list[float]]:
+    """The next k-means++ centre of every configuration that still needs one."""
+    active = [c for c, (k, _) in enumerate(configs) if k > step]
+    uniform, squared_distances = _kernels()
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, tuple[float, list[float]]] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[dims].to_numpy(dtype=np.float64)
+            ids = pdf[key].to_numpy(dtype=np.int64)
+            for c in active:
+                u = uniform(ids, configs[c][1], step)
+                if step == 0:
+                    score = np.log(u)
+                else:
+                    d2 = squared_distances(x, np.array(centres[c])).min(axis=1)
+                    with np.errstate(divide="ignore"):
+                        score = np.where(d2 > 0, np.log(u) / d2, -np.inf)
+                i = int(np.argmax(score))
+                if c not in best or score[i] > best[c][0]:
+                    best[c] = (float(score[i]), x[i].tolist())
+        yield pd.DataFrame(
+            {"config": list(best), "score": [v[0] for v in best.values()], "centre": [v[1] for v in best.values()]}
+        )
+
+    found = points.mapInPandas(pick, schema="config int, score double, centre array<double>")
+    winners = found.groupBy("config").agg(F.max_by("centre", "score").alias("centre")).collect()
+    return {r["config"]: list(r["centre"]) for r in winners}
+
+
+def _lloyd_step(points: DataFrame, dims: list[str], active: list[int], centres: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
+    """One assignment pass for the active configurations: per cluster sums, counts and cost."""
+    d = len(dims)
+    _, squared_distances = _kernels()
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = {c: (np.zeros((len(centres[c]), d)), np.zeros(len(centres[c])), np.zeros(len(centres[c]))) for c in active}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[dims].to_numpy(dtype=np.float64)
+            for c in active:
+                d2 = squared_distances(x, centres[c])
+                label = np.argmin(d2, axis=1)
+                total, count, cost = acc[c]
+                np.add.at(total, label, x)
+                count += np.bincount(label, minlength=len(centres[c]))
+                cost += np.bincount(label, weights=d2[np.arange(len(x)), label], minlength=len(centres[c]))
+        rows = {"config": [], "cluster": [], "n": [], "cost": [], **{f"s{j}": [] for j in range(d)}}
+        for c, (total, count, cost) in acc.items():
+            for k in range(len(count)):
+                rows["config"].append(c)
+                rows["cluster"].append(k)
+                rows["n"].append(float(count[k]))
+                rows["cost"].append(float(cost[k]))
+                for j in range(d):
+                    rows[f"s{j}"].append(float(total[k, j]))
+        yield pd.DataFrame(rows)
+
+    schema = "config int, cluster int, n double, cost double, " + ", ".join(f"s{j} double" for j in range(d))
+    partial = points.mapInPandas(sums, schema=schema)
+    totals = partial.groupBy("config", "cluster").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
+    ).collect()
+    out: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
+    for c in active:
+        out[c] = (np.zeros((len(centres[c]), d)), np.zeros(len(centres[c])), 0.0)
+    for r in totals:
+        total, count, cost = out[r["config"]]
+        total[r["cluster"]] = [r[f"s{j}"] for j in range(d)]
+        count[r["cluster"]] = r["n"]
+        out[r["config"]] = (total, count, cost + r["cost"])
+    return out
 
 
-def kmeans_many(points: DataFrame, ks: Sequence[int], seed: int = SEED, restarts: int = RESTARTS) -> dict[int, tuple[list[list[float]], float]]:
+def kmeans_many(points: DataFrame, ks: Sequence[int], seed: int = SEED, restarts: int = RESTARTS, max_steps: int = MAX_LLOYD_STEPS) -> dict[int, tuple[list[list[float]], float]]:
     """Best-of-``restarts`` k-means for every k in ``ks``: ``{k: (sorted centroids, inertia)}``.
 
-    All ``len(ks) * restarts`` MLlib fits are submitted together as concurrent jobs, the
-    lowest-cost fit per k is kept and polished by Lloyd steps so that each centroid is the
-    mean of the points nearest to it.
+    ``points`` is ``(key, _x0.._xN)`` with an integer key. Every configuration is seeded with
+    k-means++ and iterated until its centres stop moving; at that point each centre is the
+    mean of the points nearest to it. The lowest inertia per k is kept.
     """
     dims = _dims(points)
-    distinct = points.select(*dims).distinct().limit(max(ks) + 1).count()
+    key = points.columns[0]
     results: dict[int, tuple[list[list[float]], float]] = {}
-    fitted = [k for k in ks if k > 1 and distinct > 1]
     for k in ks:
-        if k not in fitted:
+        if k <= 1:
             centre = [list(map(float, points.agg(*[F.avg(c) for c in dims]).first()))]
             results[k] = (centre, total_sum_of_squares(points))
-    jobs = [(k, seed + i) for k in fitted for i in range(restarts)]
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        fits = list(pool.map(lambda job: (job[0], _fit(points, min(job[0], distinct), job[1])), jobs))
-        best: dict[int, tuple[float, list[list[float]]]] = {}
-        for k, (cost, centres) in fits:
-            if k not in best or cost < best[k][0]:
-                best[k] = (cost, centres)
-        polished = list(pool.map(lambda k: (k, _polish(points, best[k][1])), fitted))
-    results.update(dict(polished))
+    configs = [(k, seed + r) for k in ks if k > 1 for r in range(restarts)]
+    if not configs:
+        return results
+    centres: dict[int, list] = {c: [] for c in range(len(configs))}
+    for step in range(max(k for k, _ in configs)):
+        for c, centre in _seed_step(points, key, dims, configs, centres, step).items():
+            centres[c].append(centre)
+    current = {c: np.array(v) for c, v in centres.items()}
+    cost = {c: float("inf") for c in current}
+    active = list(current)
+    for _ in range(max_steps):
+        if not active:
+            break
+        step_sums = _lloyd_step(points, dims, active, current)
+        still = []
+        for c, (total, count, inertia_c) in step_sums.items():
+            cost[c] = inertia_c
+            updated = current[c].copy()
+            filled = count > 0
+            updated[filled] = total[filled] / count[filled][:, None]
+            if not np.allclose(updated, current[c], rtol=0.0, atol=1e-12):
+                still.append(c)
+            current[c] = updated
+        active = still
+    final = _lloyd_step(points, dims, list(current), current)
+    for c, (_, _, inertia_c) in final.items():
+        cost[c] = inertia_c
+    for k in {k for k, _ in configs}:
+        best = min((c for c, (kk, _) in enumerate(configs) if kk == k), key=lambda c: (cost[c], c))
+        results[k] = (sorted(current[best].tolist()), cost[best])
     return results
 
 
 def kmeans(points: DataFrame, k: int, seed: int = SEED, restarts: int = RESTARTS) -> tuple[list[list[float]], float]:
-    """Centroids (sorted coordinate by coordinate) and inertia of the best of ``restarts`` fits."""
+    """Centroids (sorted coordinate by coordinate) and inertia of the best of ``restarts`` runs."""
     return kmeans_many(points, [k], seed, restarts)[k]
 
 
