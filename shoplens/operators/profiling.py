@@ -159,3 +159,8 @@ def histograms(
     )
     out = out.orderBy("feature", "class", "bin")
     return out if group else out.drop("class")
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a per-partition top-n, then a merge of n rows each)."""
+    return df.orderBy(*order).limit(n)
