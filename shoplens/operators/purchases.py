@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import PERIOD_END, PERIOD_START, PURCHASE
+from shoplens.functions.time import utc_date
 
 
 def with_calendar(events: DataFrame, time_column: str = "event_time") -> DataFrame:
     """Add ``date`` (UTC day) and ``month`` (first day of that month) keys."""
-    return events.withColumn("date", F.to_date(F.col(time_column))).withColumn("month", F.trunc(F.col("date"), "month"))
+    return events.withColumn("date", utc_date(time_column)).withColumn("month", F.trunc(F.col("date"), "month"))
 
 
 def period_purchases(events: DataFrame, start: dt.datetime = PERIOD_START, end: dt.datetime = PERIOD_END) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import DEFAULT_AS_OF
 from shoplens.functions.quantiles import approx_quantiles, exact_quantiles
+from shoplens.functions.time import utc_date
 
 MONEY = "decimal(20,2)"
 
@@ -35,7 +36,7 @@ def customer_features(positive: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Da
 
     ``as_of`` is the day recency is counted from; it shifts only the last column.
     """
-    day = F.to_date("event_time")
+    day = utc_date("event_time")
     return (
         positive.groupBy(F.col("user_id").alias("customer_id"))
         .agg(

@@ -35,3 +35,13 @@ def test_matches_sql(spark, request, compare_with_sql, job, sql, folder):
 def test_event_distribution_is_ordered(spark, sf_dir):
     counts = [r["count"] for r in jobs.event_distribution(spark, sf_dir).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_days_do_not_follow_the_session_time_zone(spark, sf_dir):
+    utc = sorted(map(tuple, jobs.daily_customers(spark, sf_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = sorted(map(tuple, jobs.daily_customers(spark, sf_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
