@@ -3,10 +3,11 @@
 Spark's exact ``percentile`` merges every distinct value into one aggregation buffer, which
 does not scale to one value per customer. Here the exact quantile is found by rank instead:
 
-1. values are pre-aggregated to ``(value, rows)`` (map-side combine, so a value holding a
-   third of all rows costs one row);
-2. the distinct values are cut into ranges with approximate quantile boundaries and each
-   range gets its own running count (a window partitioned by range, never a global window);
+1. values are pre-aggregated to ``(column, value, rows)`` (map-side combine, so a value
+   holding a third of all rows costs one row), for several columns at once;
+2. each column's distinct values are cut into ranges at approximate quantiles and each
+   range gets its own running count (a window partitioned by column and range, never a
+   global window);
 3. the small table of range sizes gives every range its starting rank;
 4. only the rows holding the wanted ranks are fetched, and the value is interpolated
    linearly at position ``q * (n - 1)``, as pandas, NumPy and DuckDB do.
@@ -15,10 +16,9 @@ does not scale to one value per customer. Here the exact quantile is found by ra
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,75 +26,103 @@ from pyspark.sql import functions as F
 RANGE_COUNT = 64
 
 
-def _value_counts(values: DataFrame, column: str) -> DataFrame:
-    return (
-        values.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("double").alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+def exact_quantiles_many(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> dict[str, dict[float, float | None]]:
+    """Exact interpolated quantiles of several columns in shared passes.
 
-
-def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> dict[float, float | None]:
-    """Exact linearly interpolated quantiles of ``column`` (nulls ignored).
-
-    Returns ``{q: value}``; values are ``None`` when the column has no non-null value.
-    Only per-range sizes and the few rows holding the wanted ranks reach the driver.
+    ``wanted`` maps a column to its probabilities; the result maps it to ``{q: value}``
+    (``None`` for a column without non-null values). The columns are unpivoted to
+    ``(column, value)`` and pre-aggregated per distinct value, so every later pass works
+    on distinct values only: one pass for sizes and range cuts, one running-count window
+    partitioned by (column, range), one fetch of the handful of rows holding wanted ranks.
     """
-    counts = _value_counts(df, column).persist(StorageLevel.MEMORY_AND_DISK)
+    names = list(wanted)
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("value")) for i, c in enumerate(names)])).alias("_v")
+    ).select("_v.column", "_v.value").where(F.col("value").isNotNull())
+    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total_row = counts.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
-        n = int(total_row["n"] or 0)
-        if n == 0:
-            return {q: None for q in probabilities}
-        distinct = int(total_row["distinct"])
-        ranges = max(1, min(RANGE_COUNT, distinct // 1024 + 1))
-        if ranges > 1:
-            cuts = counts.agg(
-                F.percentile_approx("value", [i / ranges for i in range(1, ranges)], 10000).alias("cuts")
-            ).first()["cuts"]
-            splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
-            bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="_range").transform(counts)
-        else:
-            bucketed = counts.withColumn("_range", F.lit(0.0))
-        running = Window.partitionBy("_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = bucketed.withColumn("_upto", F.sum("rows").over(running))
+        fractions = [i / RANGE_COUNT for i in range(1, RANGE_COUNT)]
+        stats = {
+            r["column"]: r
+            for r in counts.groupBy("column")
+            .agg(
+                F.sum("rows").alias("n"),
+                F.count(F.lit(1)).alias("distinct"),
+                F.percentile_approx("value", fractions, 10000).alias("cuts"),
+            )
+            .collect()
+        }
+        cut_lists = {}
+        for i in range(len(names)):
+            row = stats.get(i)
+            if row is None or int(row["distinct"]) <= 1024:
+                cut_lists[i] = []
+            else:
+                cut_lists[i] = sorted(set(float(c) for c in row["cuts"]))
+        cut_map = F.create_map(
+            *[x for i in range(len(names)) for x in (F.lit(i), F.array(*[F.lit(c) for c in cut_lists[i]]).cast("array<double>"))]
+        )
+        ranged = counts.withColumn(
+            "_range", F.size(F.filter(F.element_at(cut_map, F.col("column")), lambda c: c <= F.col("value")))
+        )
+        running = Window.partitionBy("column", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = ranged.withColumn("_upto", F.sum("rows").over(running))
         sizes = sorted(
-            (r["_range"], int(r["size"])) for r in bucketed.groupBy("_range").agg(F.sum("rows").alias("size")).collect()
+            (r["column"], r["_range"], int(r["size"]))
+            for r in ranged.groupBy("column", "_range").agg(F.sum("rows").alias("size")).collect()
         )
-        offsets, start = [], 0
-        for range_id, size in sizes:
-            offsets.append((range_id, start, start + size))
-            start += size
-
-        wanted: dict[int, tuple[float, int]] = {}
-        for q in probabilities:
-            position = q * (n - 1)
-            for rank in {math.floor(position), math.ceil(position)}:
-                for range_id, first, end in offsets:
-                    if first <= rank < end:
-                        wanted[rank] = (range_id, rank - first)
-                        break
-        condition = None
-        for range_id, local in wanted.values():
-            term = (F.col("_range") == F.lit(range_id)) & (F.col("_upto") - F.col("rows") <= local) & (F.col("_upto") > local)
-            condition = term if condition is None else condition | term
-        found = ranked.where(condition).select("_range", "value", "rows", "_upto").collect()
-        value_at: dict[int, float] = {}
-        for rank, (range_id, local) in wanted.items():
+        starts: dict[tuple[int, int], tuple[int, int]] = {}
+        running_total: dict[int, int] = {}
+        for column, range_id, size in sizes:
+            first = running_total.get(column, 0)
+            starts[(column, range_id)] = (first, first + size)
+            running_total[column] = first + size
+
+        targets: dict[tuple[int, int], tuple[int, int]] = {}
+        for i, column in enumerate(names):
+            n = int(stats[i]["n"]) if i in stats else 0
+            for q in wanted[column]:
+                if n == 0:
+                    continue
+                position = q * (n - 1)
+                for rank in {math.floor(position), math.ceil(position)}:
+                    for (col_id, range_id), (first, end) in starts.items():
+                        if col_id == i and first <= rank < end:
+                            targets[(i, rank)] = (range_id, rank - first)
+        condition = F.lit(False)
+        for (i, _), (range_id, local) in targets.items():
+            condition = condition | (
+                (F.col("column") == i) & (F.col("_range") == range_id) & (F.col("_upto") - F.col("rows") <= local) & (F.col("_upto") > local)
+            )
+        found = ranked.where(condition).select("column", "_range", "value", "rows", "_upto").collect()
+        value_at: dict[tuple[int, int], float] = {}
+        for (i, rank), (range_id, local) in targets.items():
             for row in found:
-                if row["_range"] == range_id and row["_upto"] - row["rows"] <= local < row["_upto"]:
-                    value_at[rank] = float(row["value"])
-        result: dict[float, float | None] = {}
-        for q in probabilities:
-            position = q * (n - 1)
-            lo, hi = math.floor(position), math.ceil(position)
-            low, high = value_at[lo], value_at[hi]
-            result[q] = low + (high - low) * (position - lo)
+                if row["column"] == i and row["_range"] == range_id and row["_upto"] - row["rows"] <= local < row["_upto"]:
+                    value_at[(i, rank)] = float(row["value"])
+
+        result: dict[str, dict[float, float | None]] = {}
+        for i, column in enumerate(names):
+            n = int(stats[i]["n"]) if i in stats else 0
+            result[column] = {}
+            for q in wanted[column]:
+                if n == 0:
+                    result[column][q] = None
+                    continue
+                position = q * (n - 1)
+                lo, hi = math.floor(position), math.ceil(position)
+                low, high = value_at[(i, lo)], value_at[(i, hi)]
+                result[column][q] = low + (high - low) * (position - lo)
         return result
     finally:
         counts.unpersist()
 
 
+def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> dict[float, float | None]:
+    """Exact linearly interpolated quantiles of one column (nulls ignored): ``{q: value}``."""
+    return exact_quantiles_many(df, {column: list(probabilities)})[column]
+
+
 def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float], relative_error: float = 0.001) -> dict[float, float | None]:
     """Quantiles from Spark's mergeable sketch, in one pass with bounded memory.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import DEFAULT_AS_OF
-from shoplens.functions.quantiles import approx_quantiles, exact_quantiles
+from shoplens.functions.quantiles import approx_quantiles, exact_quantiles_many
 from shoplens.functions.time import utc_date
 
 MONEY = "decimal(20,2)"
@@ -98,9 +98,10 @@ THRESHOLD_SCHEMA = (
 
 def segment_thresholds(features: DataFrame) -> SegmentThresholds:
     """Exact interpolated quantiles over buyers of spend, purchase count and recency."""
-    spend = exact_quantiles(features, "total_spent", [0.5, 0.8])
-    freq = exact_quantiles(features, "total_purchases", [0.3, 0.5, 0.8])
-    recency = exact_quantiles(features, "days_since_last_purchase", [0.2, 0.8])
+    q = exact_quantiles_many(
+        features, {"total_spent": [0.5, 0.8], "total_purchases": [0.3, 0.5, 0.8], "days_since_last_purchase": [0.2, 0.8]}
+    )
+    spend, freq, recency = q["total_spent"], q["total_purchases"], q["days_since_last_purchase"]
     return SegmentThresholds(spend[0.5], spend[0.8], freq[0.3], freq[0.5], freq[0.8], recency[0.2], recency[0.8])
 
 
