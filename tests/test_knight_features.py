@@ -126,3 +126,16 @@ def test_prepare_feature_sets(spark, sf_dir, tmp_path):
     assert splits.get("quarantine", 0) == train.count() - usable
     written = spark.read.option("header", True).csv(str(tmp_path / "sets" / "train"))
     assert written.count() == splits["train"]
+
+
+def test_explained_variance_matches_numpy(spark, sf_dir):
+    df = spark.read.parquet(f"{sf_dir}/knight_train.parquet")
+    features = profiling.feature_columns(df)
+    pdf = df.where(profiling.is_class("knight")).toPandas()
+    pdf["knight"] = (pdf["knight"] == "Sith").astype(float)
+    x = pdf[features + ["knight"]].dropna().to_numpy()
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    values = np.sort(np.linalg.eigvalsh(np.cov(z.T, bias=True)))[::-1]
+    expected = 100 * values / values.sum()
+    got = [r["pct"] for r in jobs.explained_variance(spark, sf_dir).orderBy("component").collect()]
+    assert np.allclose(got, expected, atol=1e-8)
