@@ -161,6 +161,12 @@ def histograms(
     return out if group else out.drop("class")
 
 
+def sorted_rows(df: DataFrame, order: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Rows ordered by ``(column, descending)`` pairs with nulls last when ascending and
+    first when descending, the ordering SQL databases commonly default to."""
+    return df.orderBy(*[F.col(c).desc_nulls_first() if desc else F.col(c).asc_nulls_last() for c, desc in order])
+
+
 def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order`` (a per-partition top-n, then a merge of n rows each)."""
     return df.orderBy(*order).limit(n)

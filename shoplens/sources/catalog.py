@@ -91,6 +91,11 @@ def load_if_empty(df: DataFrame, name: str, root: str | None = None, partition_b
     return "loaded", table.count()
 
 
+def query_table(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+    """Run a parameterised query (``:name`` markers bound from ``args``) over catalog tables."""
+    return spark.sql(sql, args=args or {})
+
+
 def read_path_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet folder, or ``None`` when it does not exist yet."""
     try:

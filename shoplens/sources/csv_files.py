@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplens.sources.csv_lines import CSV_OPTIONS, EVENT_FIELDS, EVENT_RULES, event_fields
+from shoplens.sources.csv_lines import CSV_OPTIONS, EVENT_FIELDS, EVENT_RULES, event_fields, load_checked_files
 
 CORRUPT = "_corrupt_record"
 
@@ -61,6 +61,35 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     return events.select(*EVENT_FIELDS)
 
 
+def load_event_directory(spark: SparkSession, directory: str, target: str) -> DataFrame:
+    """Load every ``data_*.csv`` file of ``directory`` into its own table under ``target``.
+
+    Files are listed with the ``binaryFile`` source reading paths only (a header-only file
+    still gets its outcome); their lines are read once by the CSV reader and judged per
+    file exactly like held lines. Returns ``(table, status, rows)``.
+    """
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "data_*.csv").load(directory)
+        .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"))
+    )
+    rows = read_event_files(spark, f"{directory.rstrip('/')}/data_*.csv")
+    bad = None
+    for rule in EVENT_RULES:
+        bad = F.col(f"bad_{rule}") if bad is None else bad | F.col(f"bad_{rule}")
+    counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(bad).alias("invalid_lines"))
+    status = (
+        files.join(counts, "file_name", "left")
+        .select(
+            "file_name",
+            F.regexp_replace("file_name", r"\.csv$", "").alias("source_table"),
+            F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+            F.when(F.coalesce("invalid_lines", F.lit(0)) == 0, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
+        )
+        .collect()
+    )
+    return load_checked_files(spark, status, rows, target)
+
+
 def read_items_csv(spark: SparkSession, path: str) -> DataFrame:
     """The four item columns, typed, keeping null and empty strings apart."""
     raw = _raw_csv(spark, path, ["product_id", "category_id", "category_code", "brand"])

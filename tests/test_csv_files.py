@@ -84,3 +84,26 @@ def test_load_if_empty(spark, tmp_path):
 def test_preview(spark):
     df = spark.createDataFrame([(i, 10 - i) for i in range(10)], "a int, b int")
     assert [r["a"] for r in preview(df, ["b"], 3).collect()] == [9, 8, 7]
+
+
+def test_load_directory_like_line_table(spark, sf_dir, tmp_path):
+    folder = str(tmp_path / "events")
+    _write_files(spark, sf_dir, folder, "data_%")
+    report = {r["table"]: (r["status"], r["rows"]) for r in csv_files.load_event_directory(spark, folder, str(tmp_path / "t")).collect()}
+    lines = spark.read.parquet(f"{sf_dir}/csv_lines.parquet")
+    expected = {r["table"]: (r["status"], r["rows"]) for r in csv_lines.load_event_files(spark, lines, str(tmp_path / "u")).collect()}
+    assert report == expected
+
+
+def test_query_table_and_ordering(spark):
+    from shoplens.operators.profiling import sorted_rows
+    from shoplens.sources.catalog import query_table
+
+    spark.createDataFrame([(1, None), (2, 5), (3, 7)], "id int, v int").createOrReplaceTempView("ordering_check")
+    try:
+        assert query_table(spark, "SELECT id FROM ordering_check WHERE id >= :low", {"low": 2}).count() == 2
+        asc = [r["id"] for r in sorted_rows(spark.table("ordering_check"), [("v", False)]).collect()]
+        desc = [r["id"] for r in sorted_rows(spark.table("ordering_check"), [("v", True)]).collect()]
+        assert asc == [2, 3, 1] and desc == [1, 3, 2]
+    finally:
+        spark.catalog.dropTempView("ordering_check")
