@@ -26,6 +26,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -187,6 +188,14 @@ def kmeans_many(points: DataFrame, ks: Sequence[int], seed: int = SEED, restarts
     """
     dims = _dims(points)
     key = points.columns[0]
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _kmeans_passes(cached, key, dims, ks, seed, restarts, max_steps)
+    finally:
+        cached.unpersist()
+
+
+def _kmeans_passes(points: DataFrame, key: str, dims: list[str], ks: Sequence[int], seed: int, restarts: int, max_steps: int) -> dict[int, tuple[list[list[float]], float]]:
     results: dict[int, tuple[list[list[float]], float]] = {}
     for k in ks:
         if k <= 1:
