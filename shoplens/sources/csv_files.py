@@ -65,7 +65,7 @@ def load_event_directory(spark: SparkSession, directory: str, target: str) -> Da
     """Load every ``data_*.csv`` file of ``directory`` into its own table under ``target``.
 
     Files are listed with the ``binaryFile`` source reading paths only (a header-only file
-    still gets its outcome); their lines are read once by the CSV reader and judged per
+    still gets its outcome); their lines are read once by the CSV reader and checked per
     file exactly like held lines. Returns ``(table, status, rows)``.
     """
     files = (

@@ -46,7 +46,7 @@ def split_csv(line: str):
         i += 1
 
 
-def reference_row(line: str):
+def expected_row(line: str):
     f = split_csv(line)
     if len(f) != 6:
         return None
@@ -73,13 +73,13 @@ def reference_row(line: str):
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir", "small_dir"])
-def test_accepted_rows_match_reference(spark, request, folder):
+def test_accepted_rows_match_plain_python(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     lines = spark.read.parquet(f"{data_dir}/csv_lines.parquet").where("file_name like 'data_%.csv'").collect()
     by_file: dict[str, list] = {}
     for r in lines:
         if r["line_no"] > 1:
-            by_file.setdefault(r["file_name"], []).append(reference_row(r["line"]))
+            by_file.setdefault(r["file_name"], []).append(expected_row(r["line"]))
     expected = sorted(
         (*row, name[:-4]) for name, rows in by_file.items() if all(x is not None for x in rows) for row in rows
     )
