@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import clustering, segments
 from shoplens.operators.purchases import priced_purchases
-from shoplens.plans.segmentation import buyer_features
+from shoplens.plans.segmentation import SEGMENTED_BUYERS_SQL, buyer_features
 from shoplens.tables import SHOP_EVENTS, read_table
 
 BEHAVIOUR = ["total_purchases", "total_spent", "avg_purchase_value", "days_since_last_purchase", "engagement_rate", "purchase_intensity"]
@@ -94,3 +94,12 @@ SELECT user_id, CAST(sum(price) AS DECIMAL(20,2)) AS total_spent, count(*) AS or
        sum(price)::DOUBLE / count(*) AS avg_order_value
 FROM shop_events WHERE event_type = 'purchase' AND price IS NOT NULL GROUP BY user_id
 """
+
+SEGMENTATION_SUMMARY_SQL = f"""
+SELECT count(*) AS customers, CAST(coalesce(sum(total_spent), 0) AS DECIMAL(20,2)) AS revenue,
+       least(6, (SELECT count(*) FROM (SELECT DISTINCT total_purchases, total_spent, avg_purchase_value,
+                                        days_since_last_purchase, engagement_rate, purchase_intensity
+                                        FROM ({SEGMENTED_BUYERS_SQL})))) AS clusters,
+       count(DISTINCT segment) AS segments
+FROM ({SEGMENTED_BUYERS_SQL})
+"""

@@ -115,7 +115,7 @@ FROM ({_FEATURES})
 
 SEGMENT_THRESHOLDS_SQL = _THRESHOLDS
 
-_SEGMENTED = f"""
+SEGMENTED_BUYERS_SQL = f"""
 SELECT f.*,
   CASE
     WHEN f.total_spent::DOUBLE >= t.spend_p80 AND f.total_purchases >= t.freq_p80 AND f.days_since_last_purchase <= t.recency_p20 THEN 'Platinum Customer'
@@ -130,17 +130,17 @@ SELECT f.*,
 FROM ({_FEATURES}) f, ({_THRESHOLDS}) t
 """
 
-ASSIGN_SEGMENTS_SQL = f"SELECT customer_id, segment AS customer_segment FROM ({_SEGMENTED})"
+ASSIGN_SEGMENTS_SQL = f"SELECT customer_id, segment AS customer_segment FROM ({SEGMENTED_BUYERS_SQL})"
 
 SEGMENT_DISTRIBUTION_SQL = f"""
 SELECT segment, count(*) AS customers, 100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS pct
-FROM ({_SEGMENTED}) GROUP BY segment ORDER BY customers DESC
+FROM ({SEGMENTED_BUYERS_SQL}) GROUP BY segment ORDER BY customers DESC
 """
 
 SEGMENT_METRICS_SQL = f"""
 SELECT segment, count(*) AS count, avg(total_spent::DOUBLE) AS avg_spent, avg(total_purchases::DOUBLE) AS avg_purchases,
        avg(days_since_last_purchase::DOUBLE) AS avg_recency
-FROM ({_SEGMENTED}) GROUP BY segment
+FROM ({SEGMENTED_BUYERS_SQL}) GROUP BY segment
 """
 
 CUSTOMER_SEGMENTATION_REPORT_SQL = f"""
@@ -149,7 +149,7 @@ WITH r AS (
          avg(total_spent::DOUBLE) AS avg_spent, avg(total_purchases::DOUBLE) AS avg_purchases,
          avg(avg_purchase_value) AS avg_purchase_value, avg(days_since_last_purchase::DOUBLE) AS avg_recency,
          avg(engagement_rate) AS avg_engagement, avg(purchase_intensity) AS avg_intensity
-  FROM ({_SEGMENTED}) GROUP BY segment)
+  FROM ({SEGMENTED_BUYERS_SQL}) GROUP BY segment)
 SELECT r.*, 100.0::DOUBLE * customers / sum(customers) OVER () AS customer_pct,
        100.0::DOUBLE * revenue::DOUBLE / sum(revenue::DOUBLE) OVER () AS revenue_pct,
        coalesce(c.campaign, (SELECT campaign FROM segment_campaigns WHERE segment_label = 'default')) AS campaign
@@ -158,7 +158,7 @@ FROM r LEFT JOIN segment_campaigns c ON c.segment_label = r.segment
 
 RECENCY_FREQUENCY_POINTS_SQL = f"""
 SELECT customer_id, segment, days_since_last_purchase / 30.0::DOUBLE AS recency_months, total_purchases AS frequency
-FROM ({_SEGMENTED})
+FROM ({SEGMENTED_BUYERS_SQL})
 """
 
 TOP_CUSTOMERS_BY_SPEND_SQL = f"""

@@ -79,6 +79,12 @@ def test_centroids_are_cluster_means(spark, small_dir):
     assert np.allclose(centres.loc[means.index].to_numpy(), means.to_numpy(), atol=1e-9)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "sf_dir"])
+def test_summary_matches_sql(spark, request, compare_with_sql, folder):
+    data_dir = request.getfixturevalue(folder)
+    compare_with_sql(jobs.segmentation_summary(spark, data_dir), jobs.SEGMENTATION_SUMMARY_SQL, data_dir)
+
+
 def test_summary_counts(spark, small_dir):
     row = jobs.segmentation_summary(spark, small_dir).first()
     assert row["customers"] > 0 and 1 <= row["clusters"] <= 6 and 1 <= row["segments"] <= 6
