@@ -80,13 +80,13 @@ def projected_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmentation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, revenue, behaviour clusters in use and segments in use."""
     segmented = segments.assign_segments(buyer_features(spark, data_dir))
-    clusters = _behaviour_clusters(spark, data_dir).agg(F.count_distinct("cluster").alias("clusters"))
+    clusters = _behaviour_clusters(spark, data_dir).agg(F.count_distinct("cluster").alias("n")).first()["n"]
     totals = segmented.agg(
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum("total_spent"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
         F.count_distinct("customer_segment").alias("segments"),
     )
-    return totals.join(clusters).select("customers", "revenue", "clusters", "segments")
+    return totals.select("customers", "revenue", F.lit(clusters).cast("bigint").alias("clusters"), "segments")
 
 
 SPEND_FEATURES_SQL = """
