@@ -22,8 +22,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of rank ranges the distinct values are cut into.
-RANGE_COUNT = 64
+# Distinct values per rank range (the rows of one window partition) and the most ranges used.
+VALUES_PER_RANGE = 100_000
+MAX_RANGES = 4096
 
 
 def exact_quantiles_many(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> dict[str, dict[float, float | None]]:
@@ -41,24 +42,19 @@ def exact_quantiles_many(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -
     ).select("_v.column", "_v.value").where(F.col("value").isNotNull())
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fractions = [i / RANGE_COUNT for i in range(1, RANGE_COUNT)]
         stats = {
             r["column"]: r
-            for r in counts.groupBy("column")
-            .agg(
-                F.sum("rows").alias("n"),
-                F.count(F.lit(1)).alias("distinct"),
-                F.percentile_approx("value", fractions, 10000).alias("cuts"),
-            )
-            .collect()
+            for r in counts.groupBy("column").agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()
         }
-        cut_lists = {}
-        for i in range(len(names)):
-            row = stats.get(i)
-            if row is None or int(row["distinct"]) <= 1024:
-                cut_lists[i] = []
-            else:
-                cut_lists[i] = sorted(set(float(c) for c in row["cuts"]))
+        most = max((int(r["distinct"]) for r in stats.values()), default=0)
+        ranges = max(1, min(MAX_RANGES, most // VALUES_PER_RANGE + 1))
+        cut_lists = {i: [] for i in range(len(names))}
+        if ranges > 1:
+            fractions = [i / ranges for i in range(1, ranges)]
+            cuts = counts.groupBy("column").agg(F.percentile_approx("value", fractions, 10 * ranges).alias("cuts")).collect()
+            for r in cuts:
+                if int(stats[r["column"]]["distinct"]) > VALUES_PER_RANGE:
+                    cut_lists[r["column"]] = sorted(set(float(c) for c in r["cuts"]))
         cut_map = F.create_map(
             *[x for i in range(len(names)) for x in (F.lit(i), F.array(*[F.lit(c) for c in cut_lists[i]]).cast("array<double>"))]
         )

@@ -8,8 +8,10 @@ import pytest
 from shoplens.functions import quantiles
 
 
+@pytest.mark.parametrize("per_range", [100_000, 700])
 @pytest.mark.parametrize("n,distinct", [(1, 1), (2, 2), (6, 6), (5000, 40), (20000, 20000)])
-def test_matches_numpy(spark, n, distinct):
+def test_matches_numpy(spark, monkeypatch, n, distinct, per_range):
+    monkeypatch.setattr(quantiles, "VALUES_PER_RANGE", per_range)
     rng = np.random.default_rng(n)
     values = rng.integers(0, distinct, size=n).astype(float) * 1.5 - 7
     df = spark.createDataFrame([(float(v), float(-v) if i % 5 else None) for i, v in enumerate(values)], "a double, b double")
