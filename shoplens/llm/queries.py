@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import addressable_codes, packing
+from shoplens.llm import addressable_codes, near_duplicates, packing
 from shoplens.session import scratch_path
 from shoplens.tables import read_table
 
@@ -35,3 +35,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into single-document sequences and return each piece's place and checksum."""
     packed = packing.pack_documents(read_table(spark, data_dir, DOCUMENTS), byte_bpe_vocabulary())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near copies among all documents at a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS))
