@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import addressable_codes, near_duplicates, packing
+from shoplens.llm import addressable_codes, near_duplicates, packing, secret_scan, toxicity
 from shoplens.session import scratch_path
 from shoplens.tables import read_table
 
 DOCUMENTS = "documents"
+LABELS = "labels"
 
 
 def byte_bpe_vocabulary() -> str:
@@ -23,6 +24,11 @@ def byte_bpe_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def held_out(parts: int) -> Column:
+    """Documents that no model learns labels from: one in ``parts``, by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 1
+
+
 def token_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, read them back and return each one's place and checksum."""
     path = scratch_path(spark, "token-store")
@@ -40,3 +46,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near copies among all documents at a Jaccard similarity of 0.75 on five-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity with a model learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    known = ~held_out(3)
+    model = toxicity.fit_toxicity(docs.where(known), read_table(spark, data_dir, LABELS).where(known))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out(3).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find secrets in all documents; the character models learn from the same documents."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    found = secret_scan.find_secrets(docs, secret_scan.scan_models(docs))
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    base = F.sha2(secret_scan.span_list("assign", "access", "hex"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, secret_scan.span_list(*secret_scan.KINDS).alias("spans"))

@@ -34,6 +34,10 @@ _FOLDED_VALUES = _BYTE_VALUES[LOWER]
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# Lower-case letters and all bytes of other scripts stay; digits, signs and white space become spaces.
+LETTERS = LOWER.copy()
+LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
+
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -141,3 +145,36 @@ def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
             yield mix(np.array([short + np.uint64(stop - start)], np.uint64))
         else:
             yield np.zeros(0, np.uint64)
+
+
+def spaced_letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case letters of all texts with a space before each text and after the last.
+
+    The offsets point at the spaces. Accented Latin letters are put in lower case too.
+    """
+    data, offsets = text_bytes(column)
+    letters = LETTERS[data]
+    if len(data) > 1:
+        upper = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F) & (data[1:] != 0x97)) + 1
+        letters[upper] += 0x20
+    return np.insert(letters, offsets, 0x20), offsets + np.arange(len(offsets))
+
+
+def byte_runs(data: np.ndarray, offsets: np.ndarray, width: int, at_word_start: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``width`` (up to 8) bytes as one number, and the text it belongs to.
+
+    ``data`` and ``offsets`` come from ``spaced_letters``; a run may include the space on either
+    side of its text but no other text. With ``at_word_start``, only runs that begin with the
+    space before a word count.
+    """
+    n = max(0, len(data) - width + 1)
+    at = np.arange(n)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
+    used = at + width - 1 <= offsets[1:][text]
+    if at_word_start:
+        used &= (data[:n] == 0x20) & (data[1 : n + 1] != 0x20)
+    at = at[used]
+    runs = np.zeros(len(at), np.uint64)
+    for j in range(width):
+        runs |= data[at + j].astype(np.uint64) << np.uint64(8 * j)
+    return runs, text[used]
