@@ -11,12 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import addressable_codes, near_duplicates, packing, secret_scan, toxicity
+from shoplens.llm import addressable_codes, benchmark_leaks, main_text, near_duplicates, packing, secret_scan, toxicity
 from shoplens.session import scratch_path
 from shoplens.tables import read_table
 
 DOCUMENTS = "documents"
 LABELS = "labels"
+BENCHMARK = "benchmark"
+PAGES = "pages"
 
 
 def byte_bpe_vocabulary() -> str:
@@ -64,3 +66,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
     base = F.sha2(secret_scan.span_list("assign", "access", "hex"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, secret_scan.span_list(*secret_scan.KINDS).alias("spans"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of documents and benchmark questions that the documents hold, also re-parameterised."""
+    return benchmark_leaks.find_leaks(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every stored web page and its length in code points."""
+    return main_text.extract_main_text(read_table(spark, data_dir, PAGES)).withColumn("n_chars", F.char_length("text").cast("long"))

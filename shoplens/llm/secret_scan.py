@@ -160,3 +160,20 @@ def redacted_text(mark: str = "<secret>") -> Column:
 def scan_models(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[float]:
     """Character models fitted on strings of the documents themselves."""
     return fit_character_models(labelled_strings(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))))
+
+
+def redact_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text", length_column: str = "n_chars") -> DataFrame:
+    """The same rows and columns with every secret in the text replaced by a mark.
+
+    Texts without a secret stay as they are, null included. A column of text lengths, if there
+    is one, follows the new text.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text"))
+    found = find_secrets(rows, ratios, id_column="row")
+    clean = F.size(F.concat(*KINDS)) == 0
+    text = F.when(clean, F.col("doc_id")[text_column]).otherwise(redacted_text())
+    new = found.select("doc_id", clean.alias("clean"), text.alias("text"))
+    changed = {text_column: F.col("text")}
+    if length_column in docs.columns:
+        changed[length_column] = F.when(F.col("clean"), F.col("doc_id")[length_column]).otherwise(F.char_length("text").cast(docs.schema[length_column].dataType))
+    return new.select(*(changed.get(c, F.col("doc_id")[c]).alias(c) for c in docs.columns))
