@@ -3,10 +3,10 @@
 A document is the set of its distinct five-word shingles. Documents with the same set form
 a class and only its smallest id goes on. One hash per shingle fills the bins of a signature;
 empty bins borrow from full ones by optimal densification. Bands of the signature put
-similar documents into common buckets. In a bucket every document is compared with one
-centre only, so a bucket of any size gives fewer pairs than it has documents. Pairs are
-confirmed on full sets. Buckets that still hold documents of different groups get new
-centres in further rounds.
+similar documents into common buckets. In a bucket every document is compared with a
+few centres only, so the pairs grow with the documents and not with their square. The most
+similar pairs of each document are confirmed on full sets. Buckets that still hold documents of
+different groups get new centres, turn by turn, until a turn confirms no further link.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +28,10 @@ BAND_BINS = 4
 # Pairs whose signatures agree in fewer bins than this are not compared in full. A pair at a
 # similarity of 0.75 agrees in 96 bins on average, with a deviation of 5.
 LEAST_AGREEMENT = 70
-# Rounds of new centres stop when one confirms no new link; a link that only one of very many
-# bucket neighbours shares may need several.
-QUIET_ROUNDS = 1
+# Documents of a bucket that others are compared with in the first, second and any later turn, and
+# how many of its most similar pairs a document then has confirmed.
+CENTRES = (2, 16, 48)
+CONFIRMED = (1, 6, 12)
 
 # For an empty bin, the bins to borrow from in turn; the order depends on the bin alone.
 _DONORS = (mix(np.arange(1024 * BINS, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(1024, BINS)
@@ -98,32 +99,46 @@ def band_buckets(signed: DataFrame) -> DataFrame:
 
 
 def star_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Link every document of a bucket to the bucket's centre of this turn.
-
-    ``buckets`` has ``doc_id``, ``bucket`` and ``component``; only pairs across components
-    are returned, once each. The first turn uses one order of all documents, so that
-    the buckets of a group of copies mostly agree on a centre; later ones use an order per
-    bucket.
+    """Link the documents of every bucket to the bucket's few centres of this turn.
+
+    ``buckets`` has ``doc_id``, ``bucket``, ``component`` and ``company``; only pairs across components
+    are returned, once each. The first centre is the document with the most company in all its
+    buckets, which is the one most like the others. The others follow an order per bucket,
+    so that a document meets different ones in its different buckets. After the first turn
+    only documents outside the first centre's group look for links; as they are few, they
+    meet more centres each turn.
     """
-    order = F.xxhash64("doc_id") if turn == 0 else F.xxhash64("doc_id", "bucket", F.lit(turn))
-    centres = buckets.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    pairs = buckets.join(centres.select("bucket", "centre"), "bucket").where("component != centre.component")
+    orders = [-F.col("company"), *(F.xxhash64("doc_id", "bucket", F.lit(turn), F.lit(n)) for n in range(1, CENTRES[min(turn, len(CENTRES) - 1)]))]
+    centres = buckets.groupBy("bucket").agg(F.array_distinct(F.array(*(F.min_by(F.struct("doc_id", "component"), F.struct(o, "doc_id")) for o in orders))).alias("centres"), F.min_by("component", F.struct(orders[0], "doc_id")).alias("main"))
+    seekers = buckets.join(centres, "bucket")
+    if turn:
+        seekers = seekers.where("component != main")
+    pairs = seekers.select("doc_id", "component", F.explode("centres").alias("centre")).where("component != centre.component")
     return pairs.select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct()
 
 
-def agreeing_pairs(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Keep pairs whose signatures agree in enough bins."""
+def agreeing_pairs(pairs: DataFrame, signed: DataFrame, most: int) -> DataFrame:
+    """For each document, the ``most`` pairs whose signatures agree best, if they agree in enough bins."""
     left = signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("a_signature"))
     right = signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("b_signature"))
+    schema = T.StructType([*pairs.schema, T.StructField("agreement", T.IntegerType())])
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, BINS) for c in ("a_signature", "b_signature"))
-                yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(1) >= LEAST_AGREEMENT))
-
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "a_signature", "b_signature")
-    return joined.mapInArrow(agree, pairs.schema)
+                agreement = (one == two).sum(1).astype(np.int32)
+                rated = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(agreement)], names=schema.names)
+                yield rated.filter(pa.array(agreement >= LEAST_AGREEMENT))
+
+    rated = pairs.join(left, "a").join(right, "b").select("a", "b", "a_signature", "b_signature").mapInArrow(agree, schema)
+    both = rated.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"), "agreement")
+    if most == 1:
+        best = both.groupBy("pair.a").agg(F.max(F.struct("agreement", "pair.b")).alias("best"))
+    else:
+        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agreement"), "b"))
+        best = both.select("pair.a", "pair.b", "agreement").withColumn("rank", rank).where(F.col("rank") <= most).select("a", F.struct("b").alias("best"))
+    return best.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -150,21 +165,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
     classes = stored(signed.where("n_shingles > 0").groupBy("set_digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
     groups = signed.select("doc_id", "n_shingles", "set_digest").join(classes.select("set_digest", "n_shingles", F.col("doc_id").alias("class_id")), ["set_digest", "n_shingles"], "left")
 
-    buckets = stored(band_buckets(classes))
-    links, labels, turn, quiet = None, None, 0, 0
-    while quiet < QUIET_ROUNDS:
-        if labels is None:
-            placed = buckets.withColumn("component", F.col("doc_id"))
-        else:
-            placed = buckets.join(labels, buckets["doc_id"] == labels["id"], "left").select("doc_id", "bucket", F.coalesce("component", "doc_id").alias("component"))
-        pairs = stored(agreeing_pairs(star_pairs(placed, turn), classes))
+    buckets = band_buckets(classes)
+    shared = stored(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
+    placed = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id").select("doc_id", "bucket", "company", F.col("doc_id").alias("component"))
+    links, labels, turn = None, None, 0
+    while True:
+        if turn:
+            # Buckets within one group are settled and drop out.
+            open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+            placed = stored(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"))
+        pairs = stored(agreeing_pairs(star_pairs(placed, turn), classes, CONFIRMED[min(turn, len(CONFIRMED) - 1)]))
         found = stored(confirmed_links(pairs, source, percent))
         if found.isEmpty():
-            quiet += 1
-        else:
-            quiet = 0
-            links = found if links is None else links.union(found)
-            labels = connected_components(links)
+            break
+        links = found if links is None else links.union(found)
+        labels = connected_components(links)
+        placed = placed.select("doc_id", "bucket", "company").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", "company", F.coalesce("component", "doc_id").alias("component"))
         turn += 1
     if labels is not None:
         groups = groups.join(labels, F.col("class_id") == F.col("id"), "left")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import addressable_codes, benchmark_leaks, main_text, near_duplicates, packing, secret_scan, toxicity
+from shoplens.llm import addressable_codes, benchmark_leaks, code_length, language_mixture, main_text, near_duplicates, packing, secret_scan, toxicity, vector_duplicates
 from shoplens.session import scratch_path
 from shoplens.tables import read_table
 
@@ -19,6 +19,7 @@ DOCUMENTS = "documents"
 LABELS = "labels"
 BENCHMARK = "benchmark"
 PAGES = "pages"
+EMBEDDINGS = "embeddings"
 
 
 def byte_bpe_vocabulary() -> str:
@@ -76,3 +77,22 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every stored web page and its length in code points."""
     return main_text.extract_main_text(read_table(spark, data_dir, PAGES)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of all documents under models learned from four fifths of them."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    scored = code_length.score_documents(docs, docs.where(~held_out(5)))
+    return scored.select("doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language and language mixture of all documents, learned from two thirds of them."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    found = language_mixture.detect_languages(docs, language_mixture.fit_languages(docs.where(~held_out(3))))
+    return found.select("doc_id", held_out(3).alias("held_out"), "lang_pred", "score", "mixture")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all stored vectors that are linked by a cosine of at least 0.9."""
+    return vector_duplicates.similar_vectors(read_table(spark, data_dir, EMBEDDINGS))
