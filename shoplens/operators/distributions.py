@@ -31,7 +31,7 @@ def describe_prices(priced: DataFrame, column: str = "price") -> DataFrame:
     value = F.col(column).cast("double")
     stats = priced.where(F.col(column).isNotNull()).agg(
         F.count(F.lit(1)).alias("count"),
-        F.avg(F.col(column)).cast("double").alias("mean"),
+        (F.sum(F.col(column)).cast("double") / F.count(F.lit(1))).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
@@ -50,7 +50,8 @@ def box_fences(values: DataFrame, column: str) -> tuple[float | None, float | No
     if q1 is None:
         return None, None, None, None, None
     iqr = q3 - q1
-    return q1, median, q3, q1 - 1.5 * iqr, q3 + 1.5 * iqr
+    # Rounding takes off binary noise, so that a price exactly on a fence stays inside.
+    return q1, median, q3, round(q1 - 1.5 * iqr, 9), round(q3 + 1.5 * iqr, 9)
 
 
 def box_stats(values: DataFrame, column: str) -> DataFrame:

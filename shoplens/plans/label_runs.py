@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import evaluation
+from shoplens.session import scratch_path
 from shoplens.tables import LABEL_LISTS, read_table
 
 LOG = logging.getLogger(__name__)
@@ -33,12 +34,16 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-class metrics and accuracy per run; runs of unequal length are reported as errors."""
+    """Per-class metrics and accuracy per run.
+
+    Runs of unequal length are not scored; all of them are written to an error table with their
+    lengths, whose folder is logged.
+    """
     lists = _lists(spark, data_dir)
-    mismatched = evaluation.run_lengths(lists).where(F.col("status") != "ok").select("run_id")
-    bad = [r["run_id"] for r in mismatched.limit(100).collect()]
-    if bad:
-        LOG.error("runs with unequal list lengths are not scored: %s", bad)
+    errors = scratch_path(spark, "label_run_errors")
+    evaluation.run_lengths(lists).where(F.col("status") != "ok").write.parquet(errors)
+    if not spark.read.parquet(errors).isEmpty():
+        LOG.error("runs with unequal list lengths are not scored; they are listed in %s", errors)
     return evaluation.classification_report(evaluation.confusion_matrix(evaluation.label_pairs(lists)))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job scratch data.
 
     On a cluster this is ``spark.checkpoint.dir`` as configured for the session. Only when
-    it is unset (local runs and tests) is a fresh local folder created and registered.
+    it is unset (local runs and tests) is a folder in the session's warehouse registered.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
-        current = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
+        current = f"{default_table_root(spark)}/_checkpoints"
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
     return current.rstrip("/")

@@ -158,3 +158,12 @@ def test_item_files_keep_empty_strings(spark, tmp_path):
     assert got == sorted([("item_a", 1, None, "", " x "), ("item_a", 1, 2, "a.b", None)], key=repr)
     again, _ = csv_lines.load_item_files(spark, _lines(spark, rows), str(tmp_path / "items"))
     assert again == "skipped"
+
+
+def test_only_literal_file_names_and_long_quoted_fields(spark):
+    # Made-up file names and an overlong field.
+    names = spark.createDataFrame([("data_2023.csv",), ("dataset.csv",), ("items.csv",), ("item_1.csv",)], "file_name string")
+    assert [r[0] for r in names.where(names.file_name.like(csv_lines.EVENT_FILE_PATTERN)).collect()] == ["data_2023.csv"]
+    assert [r[0] for r in names.where(names.file_name.like(csv_lines.ITEM_FILE_PATTERN)).collect()] == ["item_1.csv"]
+    line = spark.createDataFrame([('a,"' + "x,y" * 40_000 + '",b',)], "line string")
+    assert line.select(csv_lines.field_count(line.line)).first()[0] == 3

@@ -66,3 +66,10 @@ def test_unequal_runs_are_not_scored(spark):
     assert [(r["run_id"], r["truth"], r["prediction"]) for r in pairs] == [(2, "Sith", "sith")]
     cm = {(r["truth"], r["prediction"]): r["count"] for r in evaluation.confusion_matrix(evaluation.label_pairs(lists)).collect()}
     assert cm == {("Sith", "Sith"): 0, ("Sith", "sith"): 1, ("sith", "Sith"): 0, ("sith", "sith"): 0}
+
+
+def test_tabs_around_labels_do_not_matter(spark):
+    # Deliberately padded labels, made up for the test.
+    rows = [(1, "truth", 1, "Sith\t"), (1, "prediction", 1, "\n Sith")]
+    lists = spark.createDataFrame(rows, "run_id long, list_kind string, line_no int, label string")
+    assert [tuple(r) for r in evaluation.label_pairs(lists).collect()] == [(1, 1, "Sith", "Sith")]

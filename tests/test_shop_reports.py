@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.operators import distributions
 from shoplens.plans import shop_reports as jobs
 
 CASES = [
@@ -45,3 +46,10 @@ def test_days_do_not_follow_the_session_time_zone(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+def test_price_on_a_fence_is_inside(spark):
+    prices = spark.createDataFrame([(p,) for p in (3.61, 3.61, 8.45, 8.45, 15.71)], "price double").selectExpr("cast(price as decimal(10,2)) price")
+    assert distributions.box_stats(prices, "price").first()["outliers"] == 0
+    thirds = spark.createDataFrame([(1.00,), (1.00,), (1.01,)], "price double").selectExpr("cast(price as decimal(10,2)) price")
+    assert abs(distributions.describe_prices(thirds).first()["mean"] - 3.01 / 3) < 1e-12
