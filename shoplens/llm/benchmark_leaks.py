@@ -22,20 +22,22 @@ LEAST_SHARE = 0.3
 UNITS = "kg|mg|g|km|cm|mm|m|mi|ft|in|lb|oz|ml|l|s|ms|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|meters?|metres?|feet|inches|pounds?|dollars?|euros?|cents?|percent|degrees?"
 
 # Placeholders are written #number=42, #unit=kg and #name=Ada, so that the value can be cut off.
-_STEPS = (
-    # A capital after a word that does not end a sentence starts a name.
-    (r"(?<=[\p{L}\p{N},;]\x20)(\p{Lu}\p{Ll}+)", " #name=$1 "),
+# A capital after a word that does not end a sentence starts a name.
+NAME = (r"\p{Lu}(?<=[\p{L}\p{N},;]\x20\p{Lu})\p{Ll}+", " #name=$0 ")
+NUMBERS = (
     (rf"(?<![\p{{L}}\p{{N}}=])(\d+(?:[.,:/]\d+)*)\x20?({UNITS})(?![\p{{L}}\p{{N}}])", " #number=$1 #unit=$2 "),
     (r"(?<![\p{L}\p{N}=])(\d+(?:[.,:/]\d+)*)(?![\p{L}\p{N}])", " #number=$1 "),
-    (r"[^\p{L}\p{N}#=.,:/]+|[.,:/]+(?![\p{N}])", " "),
 )
+BETWEEN_WORDS = r"(?:[^\p{L}\p{N}#=.,:/]|[.,:/](?!\p{N}))+"
 
 
-def _with_values(text: Column) -> Column:
-    """The text as template words separated by single spaces, with the values of its placeholders."""
-    for pattern, replacement in _STEPS:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(F.lower(text))
+def _template_words(text: Column) -> Column:
+    """The text's words in lower case, placeholders with their values."""
+    named = F.regexp_replace(text, *NAME)
+    numbered = named
+    for pattern, replacement in NUMBERS:
+        numbered = F.regexp_replace(numbered, pattern, replacement)
+    return F.array_remove(F.split(F.lower(F.when(text.rlike("[0-9]"), numbered).otherwise(named)), BETWEEN_WORDS), "")
 
 
 def template_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -45,8 +47,11 @@ def template_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     placeholders with their values. Where placeholders are more than half of a window, their
     values belong to the key, as a row of mere placeholders says nothing.
     """
-    valued = texts.select("id", _with_values(F.col("text")).alias("valued")).where("valued != ''")
-    words = valued.select("id", F.split("valued", " ").alias("valued"), F.split(F.regexp_replace("valued", "(#[a-z]+)=[^ ]*", "$1"), " ").alias("template"), F.col("valued").contains("#").alias("has_slots"))
+    # Going through explode, the words are worked out once and not again for every use below.
+    valued = texts.select("id", F.explode(F.array(_template_words(F.col("text")))).alias("valued")).where(F.size("valued") > 0)
+    has_slots = F.exists("valued", lambda w: w.startswith("#"))
+    template = F.transform("valued", lambda w: F.when(w.startswith("#"), F.substring_index(w, "=", 1)).otherwise(w))
+    words = valued.withColumn("has_slots", has_slots).withColumn("template", F.when(F.col("has_slots"), template).otherwise(F.col("valued")))
 
     def windows(width: int) -> Column:
         def window(at: Column) -> Column:
@@ -74,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     match nothing; repeated rows count once; other columns are ignored.
     """
     questions = benchmark.select(F.col(item_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null").distinct()
-    sizes = questions.select("id", F.size(F.split(_with_values(F.col("text")), " ")).alias("n"), (_with_values(F.col("text")) == "").alias("empty")).where("not empty")
+    sizes = questions.select("id", F.size(_template_words(F.col("text"))).alias("n")).where("n > 0")
     widths = sorted(r["width"] for r in sizes.select(F.least("n", F.lit(WINDOW_WORDS)).alias("width")).distinct().collect())
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     item_windows = template_windows(questions, widths or [WINDOW_WORDS])

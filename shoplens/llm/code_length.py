@@ -10,6 +10,7 @@ worked out once and a byte costs one look-up.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from shoplens.llm.text_units import prepare_workers, text_bytes, text_slices, wo
 # Longest context in bytes.
 ORDER = 5
 # Bound of the trie: edges (a context and a byte that followed it). The rarest go first.
-MAX_EDGES = 700_000
+MAX_EDGES = 600_000
 # Words looked up in a table that every task holds; rarer ones are joined.
 MAX_FREQUENT_WORDS = 500_000
 
@@ -115,8 +116,8 @@ def least_count(counts: DataFrame, most: int) -> int:
     return least if least is not None else (tally[0]["low"] + 1 if tally else 1)
 
 
-def fit_contexts(runs: DataFrame) -> ContextModel:
-    """Build the trie from counted runs (``key``, ``n``) of all training texts.
+def trie_edges(runs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Edges of the trie from counted runs (``key``, ``n``) of all training texts: context length, context with byte, count.
 
     The most frequent ``MAX_EDGES`` edges over all context lengths are kept. As a shorter context
     is at least as frequent as a longer one that ends in it, what is kept is a trie.
@@ -125,7 +126,11 @@ def fit_contexts(runs: DataFrame) -> ContextModel:
     edges = runs.select("key", "n", F.explode(masks).alias("m")).groupBy("m.order", F.col("key").bitwiseAND(F.col("m.mask")).alias("key")).agg(F.sum("n").alias("n"))
     edges = stored(edges)
     rows = edges.where(F.col("n") >= least_count(edges, MAX_EDGES)).select("order", "key", "n").toArrow()
-    order, key, n = (rows.column(c).to_numpy() for c in ("order", "key", "n"))
+    return tuple(rows.column(c).to_numpy() for c in ("order", "key", "n"))
+
+
+def context_model(order: np.ndarray, key: np.ndarray, n: np.ndarray) -> ContextModel:
+    """Work out every context's probabilities from the edges of the trie."""
     seen = np.unique(key & 0xFF)
     width = len(seen) + 1
     symbol = np.full(256, len(seen), np.int32)
@@ -164,6 +169,17 @@ def fit_contexts(runs: DataFrame) -> ContextModel:
     return ContextModel(symbol, child, log10)
 
 
+_built: dict[str, ContextModel] = {}
+
+
+def _built_model(name: str, edges: tuple[np.ndarray, np.ndarray, np.ndarray]) -> ContextModel:
+    """The worker process's model of this name; only edges travel, as the tables are ten times larger."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = context_model(*edges)
+    return _built[name]
+
+
 def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text with models learned from the texts of ``training``.
 
@@ -182,20 +198,21 @@ def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_
     ends = train.count()
     totals = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     kinds, total = totals["kinds"] + (ends > 0), totals["n"] + ends
-    model = fit_contexts(counts.where("kind = 1").select("key", "n"))
+    edges, name = trie_edges(counts.where("kind = 1").select("key", "n")), uuid.uuid4().hex
 
     frequent_from = least_count(words, MAX_FREQUENT_WORDS)
     frequent = words.where(F.col("n") >= frequent_from).toArrow()
     keys, frequencies = frequent.column("key").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
     order = np.argsort(keys)
-    tables = spark.sparkContext.broadcast((model, np.append(keys[order], np.uint64(2**64 - 1)), np.append(np.log10(frequencies[order] + 0.5), 0.0)))
+    tables = spark.sparkContext.broadcast((edges, np.append(keys[order], np.uint64(2**64 - 1)), np.append(np.log10(frequencies[order] + 0.5), 0.0)))
     end_value = float(np.log10(ends + 0.5))
 
     rare_type = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("times", T.LongType())]))
     schema = T.StructType([source.schema["doc_id"], *(T.StructField(c, t) for c, t in (("n_tokens", T.LongType()), ("frequent", T.LongType()), ("logs", T.DoubleType()), ("score", T.DoubleType()), ("rare", rare_type)))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts, known, logs = tables.value
+        edges, known, logs = tables.value
+        contexts = _built_model(name, edges)
         for batch in text_slices(batches, "text"):
             hashes, first = word_hashes(batch.column("text"))
             at = np.searchsorted(known, hashes)

@@ -21,7 +21,9 @@ from shoplens.llm.text_units import byte_runs, prepare_workers, spaced_letters,
 
 RUN_BYTES = 3
 TABLE_BITS = 16
-STEPS = 12
+# Steps with all languages, and again with the languages that a text may keep.
+STEPS = 8
+REFINING_STEPS = 3
 UNKNOWN = "und"
 
 
@@ -76,10 +78,10 @@ def fit_languages(docs: DataFrame, language_column: str = "lang", text_column: s
     return LanguageModels(languages.tolist(), np.log(counts / counts.sum(0)).astype(np.float32))
 
 
-def _maximise(chances: np.ndarray, first: np.ndarray, owner: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _maximise(chances: np.ndarray, first: np.ndarray, owner: np.ndarray, shares: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Language shares of each text after the steps, and the log-likelihood gained over ``chances``' own scale."""
     words = np.diff(np.append(first, len(chances)))[:, None]
-    for _ in range(STEPS):
+    for _ in range(steps):
         joint = chances * shares[owner]
         joint /= joint.sum(1, keepdims=True)
         shares = np.add.reduceat(joint, first) / words
@@ -100,12 +102,12 @@ def mixtures(column: pa.Array, models: LanguageModels) -> np.ndarray:
     owner = np.repeat(np.arange(len(texts)), np.diff(np.append(first, len(text))))
     n_words = np.diff(np.append(first, len(text)))
 
-    shares, _ = _maximise(chances, first, owner, np.full((len(texts), len(models.languages)), 1 / len(models.languages)))
+    shares, _ = _maximise(chances, first, owner, np.full((len(texts), len(models.languages)), 1 / len(models.languages)), STEPS)
     ranks = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, best_value = None, None
     for size in range(1, len(models.languages) + 1):
         start = np.where(ranks < size, np.maximum(shares, 1e-6), 0)
-        fitted, likelihood = _maximise(chances, first, owner, start / start.sum(1, keepdims=True))
+        fitted, likelihood = _maximise(chances, first, owner, start / start.sum(1, keepdims=True), REFINING_STEPS if size > 1 else 0)
         value = likelihood - 0.5 * (size - 1) * np.log(np.maximum(n_words, 2))
         if best is None:
             best, best_value = fitted, value

@@ -90,9 +90,8 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
 def fit_character_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of random against ordinary for every pair of ASCII characters.
 
-    ``samples`` has ``value`` and ``random``. Each model is a first-order Markov chain with
-    half a count added to every pair of printable characters; an empty class gives an even
-    chain. The result has 128 x 128 entries, whatever the size of the samples.
+    ``samples`` has ``value`` and ``random``. Each model is a first-order Markov chain, smoothed
+    by how often the second character occurs at all; an empty class gives an even chain. The result has 128 x 128 entries, whatever the size of the samples.
     """
     ascii_only = samples.where(F.col("value").rlike("^[\\x00-\\x7F]+$") & F.col("random").isNotNull())
     counted = ascii_only.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).where("pair is not null").groupBy("random", "pair").count()
@@ -100,8 +99,12 @@ def fit_character_models(samples: DataFrame) -> list[float]:
     printable = 95
     before = {(kind, a): sum(counts.get((kind, a * 128 + b), 0) for b in range(128)) for kind in (True, False) for a in range(128)}
 
+    after = {(kind, b): sum(counts.get((kind, a * 128 + b), 0) for a in range(128)) for kind in (True, False) for b in range(128)}
+    total = {kind: sum(before[kind, a] for a in range(128)) for kind in (True, False)}
+
     def chance(kind: bool, a: int, b: int) -> float:
-        return math.log((counts.get((kind, a * 128 + b), 0) + 0.5) / (before[kind, a] + 0.5 * printable))
+        alone = (after[kind, b] + 0.5) / (total[kind] + 0.5 * printable)
+        return math.log((counts.get((kind, a * 128 + b), 0) + 10 * alone) / (before[kind, a] + 10))
 
     return [chance(True, a, b) - chance(False, a, b) for a in range(128) for b in range(128)]
 
