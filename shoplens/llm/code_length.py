@@ -219,7 +219,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_
             found = known[at] == hashes
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
             n_found = np.bincount(owner[found], minlength=batch.num_rows)
-            value = np.bincount(owner[found], weights=logs[at[found]], minlength=batch.num_rows)
+            value = np.bincount(owner[found], weights=logs[at[found]], minlength=batch.num_rows).astype(np.float64)
             rare, rare_owner = hashes[~found], owner[~found]
             by_text = np.lexsort((rare, rare_owner))
             rare, rare_owner = rare[by_text], rare_owner[by_text]
