@@ -4,8 +4,8 @@ A document is the set of its distinct five-word shingles. Documents with the sam
 a class and only its smallest id goes on. One hash per shingle fills the bins of a signature;
 empty bins borrow from full ones by optimal densification. Bands of the signature put
 similar documents into common buckets. In a bucket every document is compared with a
-few centres only, so the pairs grow with the documents and not with their square. The most
-similar pairs of each document are confirmed on full sets. Buckets that still hold documents of
+few centres only, by a short sketch of the signature, so the pairs grow with the documents and
+not with their square. The most similar pairs of each document are confirmed on full sets. Buckets that still hold documents of
 different groups get new centres, turn by turn, until a turn confirms no further link.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,13 +25,15 @@ from shoplens.llm.text_units import mix, prepare_workers, shingle_sets, text_sli
 
 BINS = 128
 BAND_BINS = 4
-# Pairs whose signatures agree in fewer bins than this are not compared in full. A pair at a
-# similarity of 0.75 agrees in 96 bins on average, with a deviation of 5.
+# Pairs whose sketches agree in fewer bins than this are not compared in full. A pair at a
+# similarity of 0.75 agrees in 98 bins on average, with a deviation of 5.
 LEAST_AGREEMENT = 70
 # Documents of a bucket that others are compared with in the first, second and any later turn, and
 # how many of its most similar pairs a document then has confirmed.
 CENTRES = (2, 16, 48)
-CONFIRMED = (1, 6, 12)
+CONFIRMED = (1, 12, 24)
+# Centres that a document names in one bucket.
+NAMED = 3
 
 # For an empty bin, the bins to borrow from in turn; the order depends on the bin alone.
 _DONORS = (mix(np.arange(1024 * BINS, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(1024, BINS)
@@ -56,23 +58,32 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
+def sketch(values: np.ndarray) -> np.ndarray:
+    """The lowest four bits of every bin, 16 bins to a number."""
+    low = (values & 15).astype(np.uint8)
+    return (low[::2] | low[1::2] << 4).view(np.int64)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, and the signature (null for an empty set)."""
+    """Per document: set size, a 128-bit digest of the set, the signature and its sketch (null for an empty set)."""
     prepare_workers(docs.sparkSession)
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_digest", T.BinaryType()), T.StructField("signature", T.BinaryType())])
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_digest", T.BinaryType()), T.StructField("signature", T.BinaryType()), T.StructField("sketch", T.ArrayType(T.LongType()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            sizes, digests, signed = [], [], []
+            sizes, digests, signed, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 sizes.append(len(shingles))
                 if len(shingles):
                     digests.append(np.array([shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)]).tobytes())
-                    signed.append(signature(shingles).tobytes())
+                    values = signature(shingles)
+                    signed.append(values.tobytes())
+                    sketches.append(sketch(values))
                 else:
                     digests.append(None)
                     signed.append(None)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary())], names=schema.names)
+                    sketches.append(None)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signed, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))], names=schema.names)
 
     return docs.mapInArrow(sign, schema)
 
@@ -98,47 +109,47 @@ def band_buckets(signed: DataFrame) -> DataFrame:
     return rows.select("doc_id", F.xxhash64("band", F.expr(f"substring(signature, band * {width} + 1, {width})")).alias("bucket"))
 
 
-def star_pairs(buckets: DataFrame, turn: int) -> DataFrame:
+def agreement(one: Column, two: Column) -> Column:
+    """Number of bins in which two sketches agree."""
+
+    def differing(a: Column, b: Column) -> Column:
+        bits = a.bitwiseXOR(b)
+        for shift in (1, 2, 3):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(a.bitwiseXOR(b), shift))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return F.lit(BINS) - F.aggregate(F.zip_with(one, two, differing), F.lit(0), lambda total, n: total + n)
+
+
+def star_pairs(placed: DataFrame, turn: int) -> DataFrame:
     """Link the documents of every bucket to the bucket's few centres of this turn.
 
-    ``buckets`` has ``doc_id``, ``bucket``, ``component`` and ``company``; only pairs across components
-    are returned, once each. The first centre is the document with the most company in all its
-    buckets, which is the one most like the others. The others follow an order per bucket,
-    so that a document meets different ones in its different buckets. After the first turn
-    only documents outside the first centre's group look for links; as they are few, they
-    meet more centres each turn.
+    ``placed`` has ``doc_id``, ``bucket``, ``component``, ``company`` and ``sketch``. The first centre is
+    the document with the most company in all its buckets, which is the one most like the others.
+    The others are drawn anew per bucket and turn, so that a document meets different ones
+    in its different buckets. After the first turn only documents outside the first centre's
+    group look for links; as they are few, they meet more centres each turn.
+
+    In each bucket a document names the centres of other components whose sketches agree best with
+    its own, so the pairs stay in proportion to the rows. Its best ones over all buckets are returned.
     """
-    orders = [-F.col("company"), *(F.xxhash64("doc_id", "bucket", F.lit(turn), F.lit(n)) for n in range(1, CENTRES[min(turn, len(CENTRES) - 1)]))]
-    centres = buckets.groupBy("bucket").agg(F.array_distinct(F.array(*(F.min_by(F.struct("doc_id", "component"), F.struct(o, "doc_id")) for o in orders))).alias("centres"), F.min_by("component", F.struct(orders[0], "doc_id")).alias("main"))
-    seekers = buckets.join(centres, "bucket")
+    last = len(CENTRES) - 1
+    document = F.struct("doc_id", "component", "sketch").alias("centre")
+    first = placed.groupBy("bucket").agg(F.min_by(document, F.struct(-F.col("company"), "doc_id")).alias("centre"))
+    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id", "bucket", F.lit(turn)), "doc_id"))
+    others = placed.withColumn("drawn", drawn).where(F.col("drawn") < CENTRES[min(turn, last)]).select("bucket", document, F.lit(None).alias("main"))
+    centres = first.select("bucket", "centre", F.col("centre.component").alias("main")).union(others).groupBy("bucket").agg(F.collect_list("centre").alias("centres"), F.max("main").alias("main"))
+
+    seekers = placed.join(centres, "bucket")
     if turn:
         seekers = seekers.where("component != main")
-    pairs = seekers.select("doc_id", "component", F.explode("centres").alias("centre")).where("component != centre.component")
-    return pairs.select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct()
-
-
-def agreeing_pairs(pairs: DataFrame, signed: DataFrame, most: int) -> DataFrame:
-    """For each document, the ``most`` pairs whose signatures agree best, if they agree in enough bins."""
-    left = signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("a_signature"))
-    right = signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("b_signature"))
-    schema = T.StructType([*pairs.schema, T.StructField("agreement", T.IntegerType())])
-
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, BINS) for c in ("a_signature", "b_signature"))
-                agreement = (one == two).sum(1).astype(np.int32)
-                rated = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(agreement)], names=schema.names)
-                yield rated.filter(pa.array(agreement >= LEAST_AGREEMENT))
-
-    rated = pairs.join(left, "a").join(right, "b").select("a", "b", "a_signature", "b_signature").mapInArrow(agree, schema)
-    both = rated.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"), "agreement")
-    if most == 1:
-        best = both.groupBy("pair.a").agg(F.max(F.struct("agreement", "pair.b")).alias("best"))
-    else:
-        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("agreement"), "b"))
-        best = both.select("pair.a", "pair.b", "agreement").withColumn("rank", rank).where(F.col("rank") <= most).select("a", F.struct("b").alias("best"))
-    return best.select(F.least("a", "best.b").alias("a"), F.greatest("a", "best.b").alias("b")).distinct()
+    foreign = F.filter("centres", lambda c: c["component"] != F.col("component"))
+    rated = F.transform(foreign, lambda c: F.struct(agreement(c["sketch"], F.col("sketch")).alias("agreement"), c["doc_id"].alias("doc_id")))
+    best = F.slice(F.sort_array(F.filter(rated, lambda c: c["agreement"] >= LEAST_AGREEMENT), asc=False), 1, NAMED)
+    named = seekers.select("doc_id", F.explode(best).alias("best")).select("doc_id", F.col("best.doc_id").alias("centre"), "best.agreement").distinct()
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("agreement"), "centre"))
+    chosen = named.withColumn("rank", rank).where(F.col("rank") <= CONFIRMED[min(turn, last)])
+    return chosen.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -162,25 +173,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     signed = stored(signatures(source))
-    classes = stored(signed.where("n_shingles > 0").groupBy("set_digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
+    classes = stored(signed.where("n_shingles > 0").groupBy("set_digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")))
     groups = signed.select("doc_id", "n_shingles", "set_digest").join(classes.select("set_digest", "n_shingles", F.col("doc_id").alias("class_id")), ["set_digest", "n_shingles"], "left")
 
     buckets = band_buckets(classes)
     shared = stored(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
-    placed = shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id").select("doc_id", "bucket", "company", F.col("doc_id").alias("component"))
+    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company")).join(classes.select("doc_id", "sketch"), "doc_id")
+    placed = shared.join(company, "doc_id").select("doc_id", "bucket", "company", "sketch", F.col("doc_id").alias("component"))
     links, labels, turn = None, None, 0
     while True:
         if turn:
             # Buckets within one group are settled and drop out.
             open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
             placed = stored(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"))
-        pairs = stored(agreeing_pairs(star_pairs(placed, turn), classes, CONFIRMED[min(turn, len(CONFIRMED) - 1)]))
+        pairs = stored(star_pairs(placed, turn))
         found = stored(confirmed_links(pairs, source, percent))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         labels = connected_components(links)
-        placed = placed.select("doc_id", "bucket", "company").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", "company", F.coalesce("component", "doc_id").alias("component"))
+        placed = placed.drop("component").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", "company", "sketch", F.coalesce("component", "doc_id").alias("component"))
         turn += 1
     if labels is not None:
         groups = groups.join(labels, F.col("class_id") == F.col("id"), "left")
