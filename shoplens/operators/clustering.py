@@ -36,7 +36,6 @@ from shoplens.operators.features import zscore_population
 
 SEED = 42
 RESTARTS = 10
-MAX_LLOYD_STEPS = 300
 
 
 def spend_features(priced: DataFrame) -> DataFrame:
@@ -134,68 +133,76 @@ def _seed_step(points: DataFrame, key: str, dims: list[str], configs: list[tuple
     return {r["config"]: list(r["centre"]) for r in winners}
 
 
-def _lloyd_step(points: DataFrame, dims: list[str], active: list[int], centres: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
-    """One assignment pass for the active configurations: per cluster sums, counts and cost."""
+def _lloyd_step(points: DataFrame, key: str, dims: list[str], active: list[int], centres: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+    """One assignment pass for the active configurations: per cluster sums, counts and a checksum of the members, and the cost.
+
+    The checksum adds whole numbers, so it does not depend on the order of the rows.
+    """
     d = len(dims)
-    _, squared_distances = _kernels()
+    uniform, squared_distances = _kernels()
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = {c: (np.zeros((len(centres[c]), d)), np.zeros(len(centres[c])), np.zeros(len(centres[c]))) for c in active}
+        acc = {c: (np.zeros((len(centres[c]), d)), np.zeros(len(centres[c])), np.zeros(len(centres[c]), np.int64), np.zeros(len(centres[c]))) for c in active}
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[dims].to_numpy(dtype=np.float64)
+            marks = np.floor(uniform(pdf[key].to_numpy(dtype=np.int64), 0, 0) * 2**31)
             for c in active:
                 d2 = squared_distances(x, centres[c])
                 label = np.argmin(d2, axis=1)
-                total, count, cost = acc[c]
+                total, count, members, cost = acc[c]
                 np.add.at(total, label, x)
                 count += np.bincount(label, minlength=len(centres[c]))
+                members += np.bincount(label, weights=marks, minlength=len(centres[c])).astype(np.int64)
                 cost += np.bincount(label, weights=d2[np.arange(len(x)), label], minlength=len(centres[c]))
-        rows = {"config": [], "cluster": [], "n": [], "cost": [], **{f"s{j}": [] for j in range(d)}}
-        for c, (total, count, cost) in acc.items():
+        rows = {"config": [], "cluster": [], "n": [], "members": [], "cost": [], **{f"s{j}": [] for j in range(d)}}
+        for c, (total, count, members, cost) in acc.items():
             for k in range(len(count)):
                 rows["config"].append(c)
                 rows["cluster"].append(k)
                 rows["n"].append(float(count[k]))
+                rows["members"].append(int(members[k]))
                 rows["cost"].append(float(cost[k]))
                 for j in range(d):
                     rows[f"s{j}"].append(float(total[k, j]))
         yield pd.DataFrame(rows)
 
-    schema = "config int, cluster int, n double, cost double, " + ", ".join(f"s{j} double" for j in range(d))
+    schema = "config int, cluster int, n double, members bigint, cost double, " + ", ".join(f"s{j} double" for j in range(d))
     partial = points.mapInPandas(sums, schema=schema)
     totals = partial.groupBy("config", "cluster").agg(
-        F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
+        F.sum("n").alias("n"), F.sum("members").alias("members"), F.sum("cost").alias("cost"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
     ).collect()
-    out: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
+    out: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, float]] = {}
     for c in active:
-        out[c] = (np.zeros((len(centres[c]), d)), np.zeros(len(centres[c])), 0.0)
+        out[c] = (np.zeros((len(centres[c]), d)), np.zeros(len(centres[c])), np.zeros(len(centres[c]), np.int64), 0.0)
     for r in totals:
-        total, count, cost = out[r["config"]]
+        total, count, members, cost = out[r["config"]]
         total[r["cluster"]] = [r[f"s{j}"] for j in range(d)]
         count[r["cluster"]] = r["n"]
-        out[r["config"]] = (total, count, cost + r["cost"])
+        members[r["cluster"]] = r["members"]
+        out[r["config"]] = (total, count, members, cost + r["cost"])
     return out
 
 
-def kmeans_many(points: DataFrame, ks: Sequence[int], seed: int = SEED, restarts: int = RESTARTS, max_steps: int = MAX_LLOYD_STEPS) -> dict[int, tuple[list[list[float]], float]]:
+def kmeans_many(points: DataFrame, ks: Sequence[int], seed: int = SEED, restarts: int = RESTARTS) -> dict[int, tuple[list[list[float]], float]]:
     """Best-of-``restarts`` k-means for every k in ``ks``: ``{k: (sorted centroids, inertia)}``.
 
     ``points`` is ``(key, _x0.._xN)`` with an integer key. Every configuration is seeded with
-    k-means++ and iterated until its centres stop moving; at that point each centre is the
-    mean of the points nearest to it. The lowest inertia per k is kept.
+    k-means++ and iterated until no point changes its cluster; at that point each centre is the
+    mean of the points nearest to it. The lowest inertia per k is kept. With fewer than k
+    distinct points there are as many centroids as distinct points.
     """
     dims = _dims(points)
     key = points.columns[0]
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _kmeans_passes(cached, key, dims, ks, seed, restarts, max_steps)
+        return _kmeans_passes(cached, key, dims, ks, seed, restarts)
     finally:
         cached.unpersist()
 
 
-def _kmeans_passes(points: DataFrame, key: str, dims: list[str], ks: Sequence[int], seed: int, restarts: int, max_steps: int) -> dict[int, tuple[list[list[float]], float]]:
+def _kmeans_passes(points: DataFrame, key: str, dims: list[str], ks: Sequence[int], seed: int, restarts: int) -> dict[int, tuple[list[list[float]], float]]:
     results: dict[int, tuple[list[list[float]], float]] = {}
     for k in ks:
         if k <= 1:
@@ -209,25 +216,22 @@ def _kmeans_passes(points: DataFrame, key: str, dims: list[str], ks: Sequence[in
         for c, centre in _seed_step(points, key, dims, configs, centres, step).items():
             centres[c].append(centre)
     current = {c: np.array(v) for c, v in centres.items()}
-    cost = {c: float("inf") for c in current}
+    cost: dict[int, float] = {}
+    seen: dict[int, set] = {c: set() for c in current}
     active = list(current)
-    for _ in range(max_steps):
-        if not active:
-            break
-        step_sums = _lloyd_step(points, dims, active, current)
+    while active:
         still = []
-        for c, (total, count, inertia_c) in step_sums.items():
-            cost[c] = inertia_c
-            updated = current[c].copy()
+        for c, (total, count, members, cost[c]) in _lloyd_step(points, key, dims, active, current).items():
             filled = count > 0
-            updated[filled] = total[filled] / count[filled][:, None]
-            if not np.allclose(updated, current[c], rtol=0.0, atol=1e-12):
-                still.append(c)
-            current[c] = updated
+            # Points between two equally near centres could change sides for ever, so any
+            # earlier membership ends the run, not only the last one.
+            if tuple(members) in seen[c]:
+                current[c] = current[c][filled]
+                continue
+            seen[c].add(tuple(members))
+            current[c][filled] = total[filled] / count[filled][:, None]
+            still.append(c)
         active = still
-    final = _lloyd_step(points, dims, list(current), current)
-    for c, (_, _, inertia_c) in final.items():
-        cost[c] = inertia_c
     for k in {k for k, _ in configs}:
         best = min((c for c, (kk, _) in enumerate(configs) if kk == k), key=lambda c: (cost[c], c))
         results[k] = (sorted(current[best].tolist()), cost[best])
