@@ -43,6 +43,14 @@ def test_clusters_are_a_fixed_point(spark, small_dir):
         assert d[ids.index(c)] <= min(d) + 1e-9
 
 
+def test_fewer_distinct_points_than_clusters_leave_no_gaps(spark):
+    df = spark.createDataFrame([(i, float(i % 3), float(i % 3)) for i in range(12)], "id long, a double, b double")
+    points = clustering.scaled_points(df, "id", ["a", "b"])
+    centroids, cost = clustering.kmeans(points, 6, restarts=2)
+    assert cost == pytest.approx(0.0)
+    assert {r["id"]: r["cluster"] for r in clustering.assign(points, centroids).collect()} == {i: i % 3 for i in range(12)}
+
+
 def test_elbow_point_rule(spark):
     curve = spark.createDataFrame([(1, 100.0), (2, 70.0), (3, 20.0), (4, 15.0), (5, 12.0)], "k int, inertia double")
     row = clustering.elbow_point(curve).first()
