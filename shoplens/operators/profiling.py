@@ -87,11 +87,11 @@ def profile(df: DataFrame) -> DataFrame:
     return stats.select(F.inline(rows))
 
 
-def class_distribution(df: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:
-    """Count and share of each non-null label value as stored."""
-    counts = df.where(F.col(target).isNotNull()).groupBy(F.col(target).alias("class")).agg(F.count(F.lit(1)).alias("count"))
-    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy())).orderBy(
-        F.col("count").desc(), "class"
+def class_distribution(df: DataFrame, target: str = DEFAULT_TARGET, by: Sequence[str] = ()) -> DataFrame:
+    """Count and share of each non-null label value as stored, within each group of ``by`` if given."""
+    counts = df.where(F.col(target).isNotNull()).groupBy(*by, F.col(target).alias("class")).agg(F.count(F.lit(1)).alias("count"))
+    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy(*by))).orderBy(
+        *by, F.col("count").desc(), "class"
     )
 
 

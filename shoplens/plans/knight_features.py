@@ -70,6 +70,14 @@ def class_scatter_points(spark: SparkSession, data_dir: str, x: str = "Empowered
     return profiling.class_points(_train(spark, data_dir), x, y)
 
 
+def unlabelled_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of two charts of the unlabelled table: one pair of features that separates classes and one that mixes them."""
+    charts = [("separated", "empowered", "stims"), ("mixed", "push", "deflection")]
+    points = F.array(*(F.struct(F.lit(chart).alias("chart"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) for chart, x, y in charts))
+    rows = read_table(spark, data_dir, KNIGHT_TEST).select(KEY, F.explode(points).alias("point"))
+    return rows.select("point.chart", KEY, F.lit("Knight").alias("class"), "point.x", "point.y")
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of the features and the encoded label."""
     df = _train(spark, data_dir)
@@ -90,11 +98,28 @@ def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.scaling_check(feat.standardize(df, columns), columns)
 
 
+def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feature tables scaled to the range 0 to 1, each by its own values; NaN counts as missing."""
+
+    def scaled(df: DataFrame, dataset: str) -> DataFrame:
+        columns = profiling.feature_columns(df)
+        present = df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in columns})
+        return feat.normalize(present, columns).withColumn("dataset", F.lit(dataset))
+
+    both = scaled(_train(spark, data_dir), "train").unionByName(scaled(read_table(spark, data_dir, KNIGHT_TEST), "test"), allowMissingColumns=True)
+    return both.select("dataset", *[c for c in both.columns if c != "dataset"])
+
+
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact, seeded 80/20 split of the labelled rows."""
     return feat.split_dataset(_train(spark, data_dir), KEY, SPLIT_RATIO, SPLIT_SEED).select(KEY, "split")
 
 
+def split_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each stored label value within the training and the validation rows."""
+    return profiling.class_distribution(feat.split_dataset(_train(spark, data_dir), KEY, SPLIT_RATIO, SPLIT_SEED), by=["split"]).select("split", "class", "count", "share")
+
+
 def prepare_feature_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, quarantine unusable labels, split and write the training and validation files.
 
@@ -200,6 +225,20 @@ FEATURE_HISTOGRAMS_SQL = (
 
 CLASS_SCATTER_POINTS_SQL = f"SELECT knight_id, knight AS class, empowered AS x, stims AS y FROM knight_train WHERE {_CLASS}"
 
+UNLABELLED_SCATTER_POINTS_SQL = """
+SELECT 'separated' AS chart, knight_id, 'Knight' AS class, empowered AS x, stims AS y FROM knight_test
+UNION ALL SELECT 'mixed', knight_id, 'Knight', push, deflection FROM knight_test
+"""
+
+
+def _normalized_sql(table: str, dataset: str, label: str) -> str:
+    present = ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in SKILL_COLUMNS)
+    scaled = ", ".join(f"CASE WHEN min({c}) OVER () = max({c}) OVER () THEN {c} ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END AS {c}" for c in SKILL_COLUMNS)
+    return f"SELECT '{dataset}' AS dataset, knight_id, {scaled}, knight FROM (SELECT knight_id, {present}, {label} AS knight FROM {table})"
+
+
+NORMALIZE_FEATURES_SQL = _normalized_sql("knight_train", "train", "knight") + " UNION ALL " + _normalized_sql("knight_test", "test", "NULL")
+
 _LONG_WITH_TARGET = f"""
 long AS (UNPIVOT (SELECT knight_id, {_SKILLS},
                   CASE knight WHEN 'Jedi' THEN 0.0 WHEN 'Sith' THEN 1.0 END AS knight FROM knight_train)

@@ -21,6 +21,8 @@ CASES = [
     (jobs.correlation_matrix, jobs.CORRELATION_MATRIX_SQL),
     (jobs.target_correlation, jobs.TARGET_CORRELATION_SQL),
     (jobs.scaling_check, jobs.SCALING_CHECK_SQL),
+    (jobs.normalize_features, jobs.NORMALIZE_FEATURES_SQL),
+    (jobs.unlabelled_scatter_points, jobs.UNLABELLED_SCATTER_POINTS_SQL),
 ]
 
 
@@ -31,6 +33,14 @@ def test_matches_sql(spark, request, compare_with_sql, job, sql, folder):
     compare_with_sql(job(spark, data_dir), sql, data_dir, rel=1e-6)
 
 
+def test_split_class_shares_add_up(spark, sf_dir):
+    rows = jobs.split_class_shares(spark, sf_dir).collect()
+    whole = {r["class"]: r["count"] for r in jobs.class_distribution(spark, sf_dir).collect()}
+    for split in ("train", "validation"):
+        assert sum(r["share"] for r in rows if r["split"] == split) == pytest.approx(1.0)
+    assert {c: sum(r["count"] for r in rows if r["class"] == c) for c in whole} == whole
+
+
 def test_scalers_on_small_columns(spark):
     df = spark.createDataFrame([(1, 1.0, 7.0), (2, 2.0, 7.0), (3, 3.0, 7.0)], "id int, a double, c double")
     z = [r["a"] for r in feat.zscore_population(df, ["a", "c"]).orderBy("id").collect()]
