@@ -5,7 +5,8 @@ They are rotated so that their leading dimensions carry the most variance, and s
 the cells of a grid of that width over these dimensions. Sorted vectors are cut into blocks.
 Two blocks are compared only if their bounding boxes come within reach; comparing them
 splits both again and again, drops the parts that are provably too far apart, and
-multiplies what is left.
+multiplies what is left. A comparison returns each vector's number of links and one member of its
+component, so large groups of similar vectors never become pairs of rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -60,14 +61,14 @@ def within_reach(one: np.ndarray, two: np.ndarray, reach: float) -> bool:
 
 
 def join_intervals(one: np.ndarray, two: np.ndarray, least: float, reach: float, at: tuple[int, int] = (0, 0)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs of two sorted sets of unit vectors with a product of at least ``least``."""
+    """Row pairs of two sorted sets of unit vectors with a product of at least ``least``, one part after the other."""
     if not within_reach(one[:, :LEADING], two[:, :LEADING], reach):
         return
     if len(one) <= LEAF_ROWS and len(two) <= LEAF_ROWS:
         i, j = np.nonzero(one @ two.T >= least)
-        yield i + at[0], j + at[1]
-        return
-    if len(one) >= len(two):
+        if len(i):
+            yield i + at[0], j + at[1]
+    elif len(one) >= len(two):
         half = len(one) // 2
         yield from join_intervals(one[:half], two, least, reach, at)
         yield from join_intervals(one[half:], two, least, reach, (at[0] + half, at[1]))
@@ -77,25 +78,61 @@ def join_intervals(one: np.ndarray, two: np.ndarray, least: float, reach: float,
         yield from join_intervals(one, two[half:], least, reach, (at[0], at[1] + half))
 
 
-def similar_pairs(units: DataFrame, least: float) -> DataFrame:
-    """All pairs ``a`` < ``b`` of distinct vectors with a cosine of at least ``least``.
+def first_reachable(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Lowest position that each position reaches through links ``a`` - ``b`` and those already in ``label``."""
+    while True:
+        low = np.minimum(label[a], label[b])
+        lower = label.copy()
+        for end in (label[a], label[b]):
+            np.minimum.at(lower, end, low)
+        # Every position must name a root again before links move roots.
+        while not np.array_equal(lower, lower[lower]):
+            lower = lower[lower]
+        if np.array_equal(lower, label):
+            return label
+        label = lower
+
+
+def count_links(one: np.ndarray, two: np.ndarray | None, copies: np.ndarray, least: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every vector of two blocks (or within one) to the other's, and the first position that it reaches by them.
 
-    Vectors of another dimension than most are compared among themselves.
+    ``copies`` weighs the vectors of both blocks, ``one`` first. Pairs are counted part by part and never kept.
     """
-    spark, reach = units.sparkSession, float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
-    found = None
-    for size in [r["size"] for r in units.select(F.size("unit").alias("size")).distinct().collect()]:
-        mine = units.where(F.size("unit") == size).select("id", "unit")
-        share = MAX_SAMPLE / max(1, mine.count())
+    shift = 0 if two is None else len(one)
+    links, label = np.zeros(len(copies), np.int64), np.arange(len(copies))
+    for i, j in join_intervals(one, one if two is None else two, least, reach):
+        if two is None:
+            once = i < j
+            i, j = i[once], j[once]
+        j = j + shift
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        label = first_reachable(label, i, j)
+    return links, label
+
+
+def vector_links(units: DataFrame, least: float) -> DataFrame:
+    """Links between distinct vectors with a cosine of at least ``least``.
+
+    Returns ``id``, ``links`` (linked vectors, copies included) and ``other`` (a vector of the same
+    component) in up to one row per vector and block that it has links with. The rows of an id add up to
+    all its links, and the pairs of ``id`` and ``other`` connect whatever is linked. Only vectors
+    of the same dimension are compared.
+    """
+    reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
+    found = units.select("id", F.col("copies").alias("links"), F.col("id").alias("other")).limit(0)
+    for row in units.groupBy(F.size("unit").alias("size")).count().collect():
+        mine = units.where(F.size("unit") == row["size"]).select("id", "copies", "unit")
+        share = MAX_SAMPLE / row["count"]
         sample = mine.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(1.0, share) * 1_000_000).select("unit").toArrow()
-        axes = leading_axes(_matrix(sample.column("unit").combine_chunks()) if sample.num_rows else np.zeros((0, size)))
-        pairs = _pairs_of_size(spark, mine, axes, least, reach)
-        found = pairs if found is None else found.union(pairs)
-    return found if found is not None else units.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        axes = leading_axes(_matrix(sample.column("unit").combine_chunks()) if sample.num_rows else np.zeros((0, row["size"])))
+        found = found.union(_compare_blocks(_blocks(mine, axes, reach), least, reach))
+    return found
 
 
-def _pairs_of_size(spark, mine: DataFrame, axes: np.ndarray, least: float, reach: float) -> DataFrame:
-    id_type = mine.schema["id"].dataType.simpleString()
+def _blocks(vectors: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
+    """Vectors on the given axes in grid order, cut into blocks of ``BLOCK_ROWS`` with their bounding boxes."""
+    id_type = vectors.schema["id"].dataType.simpleString()
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,21 +140,26 @@ def _pairs_of_size(spark, mine: DataFrame, axes: np.ndarray, least: float, reach
                 turned = _matrix(batch.column("unit")) @ axes
                 cells = np.floor(turned[:, :LEADING] / reach).astype(np.int64)
                 lists = [pa.array(list(m), pa.list_(t)) for m, t in ((cells, pa.int64()), (turned, pa.float64()))]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], names=["id", "cell", "unit"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("copies"), *lists], names=["id", "copies", "cell", "unit"])
 
-    ordered = mine.mapInArrow(rotate, f"id {id_type}, cell array<bigint>, unit array<double>").repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
+    turned = vectors.mapInArrow(rotate, f"id {id_type}, copies long, cell array<bigint>, unit array<double>")
+    # The upper bits of the place number the partition, the lower 33 count its rows.
+    ordered = stored(turned.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id").withColumn("place", F.monotonically_increasing_id()).drop("cell"))
+    part = F.shiftright("place", 33)
+    before = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("rows")).select("part", before.alias("before"))
+    rank = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = ordered.withColumn("part", part).join(F.broadcast(parts), "part").withColumn("block", F.floor(rank / BLOCK_ROWS))
+
+    leading = [F.get("unit", F.lit(k)) for k in range(min(LEADING, len(axes)))]
+    rows = F.array_sort(F.collect_list(F.struct("place", "id", "copies", "unit")))
+    blocks = numbered.groupBy("block").agg(rows.alias("rows"), F.array(*map(F.min, leading)).alias("low"), F.array(*map(F.max, leading)).alias("high"))
+    return stored(blocks.select("block", "low", "high", F.col("rows.id").alias("ids"), F.col("rows.copies").alias("copies"), F.flatten("rows.unit").alias("points")))
 
-    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(start, BLOCK_ROWS)
-                points = _matrix(part.column("unit"))
-                ids = part.column("id").to_pylist()
-                low, high = points[:, :LEADING].min(0), points[:, :LEADING].max(0)
-                row = {"block": [ids[0]], "ids": [ids], "points": [points.tobytes()], "low": [low.tolist()], "high": [high.tolist()]}
-                yield pa.RecordBatch.from_pydict(row, schema=pa.schema([("block", part.schema.field("id").type), ("ids", pa.list_(part.schema.field("id").type)), ("points", pa.binary()), ("low", pa.list_(pa.float64())), ("high", pa.list_(pa.float64()))]))
 
-    blocks = stored(ordered.mapInArrow(block, f"block {id_type}, ids array<{id_type}>, points binary, low array<double>, high array<double>"))
+def _compare_blocks(blocks: DataFrame, least: float, reach: float) -> DataFrame:
+    """Count the links between all blocks whose bounding boxes come within reach."""
+    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
 
     # Blocks meet in the cells of the first dimension that their boxes touch; the first common cell counts.
     first, last = F.floor(F.element_at("low", 1) / reach), F.floor((F.element_at("high", 1) + reach) / reach)
@@ -128,24 +170,22 @@ def _pairs_of_size(spark, mine: DataFrame, axes: np.ndarray, least: float, reach
     gaps = F.transform(sides, lambda s: F.greatest(F.lit(0.0), s["a"] - s["d"], s["c"] - s["b"]))
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
     near = one.join(two, "cell").where("one_block <= two_block and cell = greatest(one_first, two_first)").where(distance <= reach * reach)
-    near = near.select("one_block", "two_block")
 
-    contents = blocks.select("block", "ids", "points")
-    tasks = near.join(contents.select(F.col("block").alias("one_block"), F.col("ids").alias("one_ids"), F.col("points").alias("one_points")), "one_block")
-    tasks = tasks.join(contents.select(F.col("block").alias("two_block"), F.col("ids").alias("two_ids"), F.col("points").alias("two_points")), "two_block")
+    tasks = near.select("one_block", "two_block")
+    for side in ("one", "two"):
+        tasks = tasks.join(blocks.select(*(F.col(c).alias(f"{side}_{c}") for c in ("block", "ids", "copies", "points"))), f"{side}_block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids = [np.array(batch.column(c)[i].as_py()) for c in ("one_ids", "two_ids")]
-                points = [np.frombuffer(batch.column(c)[i].as_py(), np.float64).reshape(len(n), -1) for c, n in zip(("one_points", "two_points"), ids)]
-                for a, b in join_intervals(*points, least, reach):
-                    a, b = ids[0][a], ids[1][b]
-                    once = a < b if batch.column("one_block")[i] == batch.column("two_block")[i] else a != b
-                    a, b = a[once], b[once]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                same = batch.column("one_block")[i] == batch.column("two_block")[i]
+                ids, copies, points = ([batch.column(f"{side}_{c}")[i].values.to_numpy() for side in ("one", "two")[: 1 if same else 2]] for c in ("ids", "copies", "points"))
+                matrices = [p.reshape(len(n), -1) for p, n in zip(points, ids)]
+                links, label = count_links(matrices[0], None if same else matrices[1], np.concatenate(copies), least, reach)
+                linked, ids = np.flatnonzero(links), np.concatenate(ids)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[label[linked]])], names=["id", "links", "other"])
 
-    return tasks.select("one_block", "two_block", "one_ids", "one_points", "two_ids", "two_points").mapInArrow(compare, f"a {id_type}, b {id_type}")
+    return tasks.select("one_block", "two_block", *(f"{side}_{c}" for side in ("one", "two") for c in ("ids", "copies", "points"))).mapInArrow(compare, f"id {id_type}, links long, other {id_type}")
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -160,10 +200,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "ve
     prepare_workers(vectors.sparkSession)
     source = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     units = stored(unit_vectors(source))
-    pairs = stored(similar_pairs(units, least))
-    both = pairs.union(pairs.select("b", "a"))
-    neighbours = both.join(units.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))
-    labels = connected_components(pairs)
+    found = stored(vector_links(units, least))
+    neighbours = found.groupBy("id").agg(F.sum("links").alias("linked"))
+    labels = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     classes = units.select("vector", F.col("id").alias("class_id"), "copies").join(neighbours, F.col("class_id") == F.col("id"), "left").drop("id").join(labels, F.col("class_id") == F.col("id"), "left").drop("id")
     joined = source.join(classes, "vector", "left")
     links = F.coalesce(F.col("copies") - 1 + F.coalesce("linked", F.lit(0)), F.lit(0)).cast("long")
