@@ -29,22 +29,22 @@ BLOCK_ROWS = 4_096
 LEAF_ROWS = 256
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """Distinct usable vectors as ``id`` (smallest of the equal ones), ``copies`` and ``unit`` (doubles of length 1).
+def distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """Distinct usable vectors as ``id`` (smallest of the equal ones), ``copies`` and ``vector``.
 
     Null and zero vectors and those with null or non-finite components are left out.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vector").isNotNull()).where(finite & F.exists("vector", lambda x: x != 0))
-    # Division by the largest component first keeps the squares of extreme values finite.
-    scaled = F.transform("vector", lambda x: x / F.array_max(F.transform("vector", F.abs)))
-    sized = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("scaled", scaled)
-    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    return sized.withColumn("length", length).select("id", "copies", "vector", F.transform("scaled", lambda x: x / F.col("length")).alias("unit"))
+    return usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def unit_rows(column: pa.Array) -> np.ndarray:
+    """Vectors of the same dimension as rows of length 1."""
+    rows = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    # Division by the largest component first keeps the squares of extreme values finite.
+    rows = rows / np.abs(rows).max(1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def leading_axes(sample: np.ndarray) -> np.ndarray:
@@ -111,7 +111,7 @@ def count_links(one: np.ndarray, two: np.ndarray | None, copies: np.ndarray, lea
     return links, label
 
 
-def vector_links(units: DataFrame, least: float) -> DataFrame:
+def vector_links(vectors: DataFrame, least: float) -> DataFrame:
     """Links between distinct vectors with a cosine of at least ``least``.
 
     Returns ``id``, ``links`` (linked vectors, copies included) and ``other`` (a vector of the same
@@ -120,12 +120,12 @@ def vector_links(units: DataFrame, least: float) -> DataFrame:
     of the same dimension are compared.
     """
     reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
-    found = units.select("id", F.col("copies").alias("links"), F.col("id").alias("other")).limit(0)
-    for row in units.groupBy(F.size("unit").alias("size")).count().collect():
-        mine = units.where(F.size("unit") == row["size"]).select("id", "copies", "unit")
+    found = vectors.select("id", F.col("copies").alias("links"), F.col("id").alias("other")).limit(0)
+    for row in vectors.groupBy(F.size("vector").alias("size")).count().collect():
+        mine = vectors.where(F.size("vector") == row["size"]).select("id", "copies", "vector")
         share = MAX_SAMPLE / row["count"]
-        sample = mine.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(1.0, share) * 1_000_000).select("unit").toArrow()
-        axes = leading_axes(_matrix(sample.column("unit").combine_chunks()) if sample.num_rows else np.zeros((0, row["size"])))
+        sample = mine.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < min(1.0, share) * 1_000_000).select("vector").toArrow()
+        axes = leading_axes(unit_rows(sample.column("vector").combine_chunks()) if sample.num_rows else np.zeros((0, row["size"])))
         found = found.union(_compare_blocks(_blocks(mine, axes, reach), least, reach))
     return found
 
@@ -137,7 +137,7 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                turned = _matrix(batch.column("unit")) @ axes
+                turned = unit_rows(batch.column("vector")) @ axes
                 cells = np.floor(turned[:, :LEADING] / reach).astype(np.int64)
                 lists = [pa.array(list(m), pa.list_(t)) for m, t in ((cells, pa.int64()), (turned, pa.float64()))]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("copies"), *lists], names=["id", "copies", "cell", "unit"])
@@ -199,11 +199,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "ve
     """
     prepare_workers(vectors.sparkSession)
     source = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    units = stored(unit_vectors(source))
-    found = stored(vector_links(units, least))
+    distinct = stored(distinct_vectors(source))
+    found = stored(vector_links(distinct, least))
     neighbours = found.groupBy("id").agg(F.sum("links").alias("linked"))
     labels = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
-    classes = units.select("vector", F.col("id").alias("class_id"), "copies").join(neighbours, F.col("class_id") == F.col("id"), "left").drop("id").join(labels, F.col("class_id") == F.col("id"), "left").drop("id")
+    classes = distinct.select("vector", F.col("id").alias("class_id"), "copies").join(neighbours, F.col("class_id") == F.col("id"), "left").drop("id").join(labels, F.col("class_id") == F.col("id"), "left").drop("id")
     joined = source.join(classes, "vector", "left")
     links = F.coalesce(F.col("copies") - 1 + F.coalesce("linked", F.lit(0)), F.lit(0)).cast("long")
     component = F.coalesce("component", "class_id", "id")
