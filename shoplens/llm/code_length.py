@@ -1,22 +1,20 @@
 """Text probability by prediction from partial matches.
 
-A trie holds, for every context of up to five bytes, how often each byte followed it in the
+For every context of up to five bytes it is known how often each byte followed it in the
 training texts. A text is coded byte by byte from its longest known context. If the next
 byte never followed that context, an escape is coded and the next shorter context predicts,
 with the bytes that the longer one already ruled out excluded. The counts do not change while
-a text is scored, so every context's probabilities, escapes and exclusions included, are
-worked out once and a byte costs one look-up.
+a text is scored, so the probability of a byte depends on the run of bytes that it ends. Every
+task holds the most frequent runs; all others are joined with the stored contexts.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,44 +23,18 @@ from shoplens.llm.text_units import prepare_workers, text_bytes, text_slices, wo
 
 # Longest context in bytes.
 ORDER = 5
-# Bound of the trie: edges (a context and a byte that followed it). The rarest go first.
-MAX_EDGES = 600_000
-# Words looked up in a table that every task holds; rarer ones are joined.
+# Words and runs of bytes looked up in tables that every task holds; rarer ones are joined.
 MAX_FREQUENT_WORDS = 500_000
+MAX_FREQUENT_RUNS = 1_000_000
+# Contexts shorter than this have at most 65,536 rows and are held by every task.
+JOINED_ORDER = 2
+# Without any context every byte is equally likely.
+ANY_BYTE = float(np.log10(1 / 256))
 
 # Never part of UTF-8; stands before a text and ends it.
 END = 0xFF
 
 
-@dataclass
-class ContextModel:
-    """Byte probabilities of every context in the trie.
-
-    ``symbol`` numbers the bytes seen in training. ``child`` leads from a context to the one
-    with one more byte in front, or to 0. ``log10`` holds the probability of each symbol; its
-    last column is for any single byte not seen in training.
-    """
-
-    symbol: np.ndarray
-    child: np.ndarray
-    log10: np.ndarray
-
-    def scores(self, column: pa.Array) -> np.ndarray:
-        """Log10 probability of each text, its end included."""
-        data, starts, _ = padded_bytes(column)
-        symbols = self.symbol[data]
-        n, width = len(data) - ORDER, self.child.shape[1]
-        node = np.ones(n, np.int32)
-        deepest = node
-        for back in range(1, ORDER + 1):
-            node = self.child.ravel()[node * np.int32(width) + symbols[ORDER - back : ORDER - back + n]]
-            deepest = np.where(node > 0, node, deepest)
-        sums = np.concatenate(([0.0], np.cumsum(self.log10.ravel()[deepest * np.int32(width) + symbols[ORDER:]], dtype=np.float64)))
-        # Predictions are numbered from the first byte after the padding.
-        ends = np.append(starts[1:], len(data) + ORDER) - 2 * ORDER
-        return sums[ends] - sums[starts - ORDER]
-
-
 def padded_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts with ``ORDER`` end marks before and one after each; where each begins; and its text at each byte.
 
@@ -77,6 +49,20 @@ def padded_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, starts, np.repeat(texts, np.diff(offsets) + ORDER + 1)
 
 
+def predicted_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every text and its end: the run of ``ORDER`` + 1 bytes that it ends, and its text."""
+    data, starts, owner = padded_bytes(column)
+    n = len(data) - ORDER
+    runs = np.zeros(n, np.uint64)
+    for j in range(ORDER + 1):
+        runs = runs << np.uint64(8) | data[j : j + n]
+    # Runs that end in the padding before a text predict nothing.
+    predicted = np.ones(n, bool)
+    for back in range(1, ORDER + 1):
+        predicted[(starts[1:] - back) - ORDER] = False
+    return runs[predicted], owner[:n][predicted]
+
+
 def training_counts(docs: DataFrame) -> DataFrame:
     """Counts over all texts: ``kind`` 0 for words (by hash) and 1 for runs of ``ORDER`` + 1 bytes."""
     prepare_workers(docs.sparkSession)
@@ -84,16 +70,8 @@ def training_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             words, _ = word_hashes(batch.column("text"))
-            data, starts, _ = padded_bytes(batch.column("text"))
-            n = len(data) - ORDER
-            runs = np.zeros(n, np.uint64)
-            for j in range(ORDER + 1):
-                runs = runs << np.uint64(8) | data[j : j + n]
-            # Runs that end in the padding before a text predict nothing.
-            predicted = np.ones(n, bool)
-            for back in range(1, ORDER + 1):
-                predicted[(starts[1:] - back) - ORDER] = False
-            for kind, values in ((0, words), (1, runs[predicted])):
+            runs, _ = predicted_runs(batch.column("text"))
+            for kind, values in ((0, words), (1, runs)):
                 keys, counts = np.unique(values, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(counts)], names=["kind", "key", "n"])
 
@@ -116,68 +94,91 @@ def least_count(counts: DataFrame, most: int) -> int:
     return least if least is not None else (tally[0]["low"] + 1 if tally else 1)
 
 
-def trie_edges(runs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Edges of the trie from counted runs (``key``, ``n``) of all training texts: context length, context with byte, count.
+def context_logs(runs: DataFrame) -> DataFrame:
+    """Probabilities after every context, from counted runs (``key``, ``n``) of all training texts.
 
-    The most frequent ``MAX_EDGES`` edges over all context lengths are kept. As a shorter context
-    is at least as frequent as a longer one that ends in it, what is kept is a trie.
+    Returns ``order`` (bytes in the context), ``escape``, ``key``, ``n`` and ``value``. Without ``escape``,
+    ``key`` is a context and a byte that followed it ``n`` times, and ``value`` the log10 probability of that
+    byte. With ``escape``, ``key`` is a context, and ``value`` is added to what the next shorter context
+    gives to a byte that never followed this one.
     """
     masks = F.array(*(F.struct(F.lit(k).alias("order"), F.lit((1 << 8 * (k + 1)) - 1).alias("mask")) for k in range(ORDER + 1)))
     edges = runs.select("key", "n", F.explode(masks).alias("m")).groupBy("m.order", F.col("key").bitwiseAND(F.col("m.mask")).alias("key")).agg(F.sum("n").alias("n"))
-    edges = stored(edges)
-    rows = edges.where(F.col("n") >= least_count(edges, MAX_EDGES)).select("order", "key", "n").toArrow()
-    return tuple(rows.column(c).to_numpy() for c in ("order", "key", "n"))
-
-
-def context_model(order: np.ndarray, key: np.ndarray, n: np.ndarray) -> ContextModel:
-    """Work out every context's probabilities from the edges of the trie."""
-    seen = np.unique(key & 0xFF)
-    width = len(seen) + 1
-    symbol = np.full(256, len(seen), np.int32)
-    symbol[seen] = np.arange(len(seen))
-
-    # Node 0 is "no such context", node 1 the empty context.
-    contexts = [np.array([0])] + [np.unique(key[order == k] >> 8) for k in range(1, ORDER + 1)]
-    first = np.cumsum([1] + [len(c) for c in contexts])
-    child = np.zeros((first[-1], width), np.int32)
-    log10 = np.zeros((first[-1], width), np.float32)
-    # Without any context every byte is equally likely.
-    log10[:2] = np.log10(1 / 256)
-    for k in range(ORDER + 1):
-        nodes = np.arange(first[k], first[k + 1])
-        if not len(nodes):
-            continue
-        parent = np.ones(len(nodes), np.int64)
-        if k:
-            shorter = contexts[k] & ((1 << 8 * (k - 1)) - 1)
-            parent = first[k - 1] + np.searchsorted(contexts[k - 1], shorter)
-            child[parent, symbol[contexts[k] >> 8 * (k - 1)]] = nodes
-        count = np.zeros((len(nodes), width))
-        mine = order == k
-        count[np.searchsorted(contexts[k], key[mine] >> 8) if k else 0, symbol[key[mine] & 0xFF]] = n[mine]
-        known = count > 0
-        kinds, total = known.sum(1, keepdims=True), count.sum(1, keepdims=True)
-        # What the shorter context gives to bytes that never followed this one, scaled up to 1. The
-        # last column stands for each of the bytes not seen in training.
-        unseen = 256 - len(seen)
-        below = 10.0 ** log10[parent].astype(np.float64)
-        below[known] = 0
-        rest = below[:, :-1].sum(1, keepdims=True) + unseen * below[:, -1:]
-        escape = np.where(rest > 0, kinds / (total + kinds), 0)
-        chance = np.where(known, count / np.where(rest > 0, total + kinds, total), escape * below / np.where(rest > 0, rest, 1))
-        log10[nodes] = np.log10(np.maximum(chance, 1e-30))
-    return ContextModel(symbol, child, log10)
-
-
-_built: dict[str, ContextModel] = {}
-
-
-def _built_model(name: str, edges: tuple[np.ndarray, np.ndarray, np.ndarray]) -> ContextModel:
-    """The worker process's model of this name; only edges travel, as the tables are ten times larger."""
-    if name not in _built:
-        _built.clear()
-        _built[name] = context_model(*edges)
-    return _built[name]
+    edges = edges.withColumn("context", F.shiftright("key", 8))
+    siblings = Window.partitionBy("order", "context")
+    edges = stored(edges.withColumn("kinds", F.count("*").over(siblings)).withColumn("weight", F.sum("n").over(siblings) + F.col("kinds")))
+
+    # The same byte after the next shorter context. UTF-8 never uses all 256 bytes, so each context leaves some to escape to.
+    shorter = edges.select((F.col("order") + 1).alias("order"), F.col("key").alias("suffix"), F.col("n").alias("below"), F.col("weight").alias("below_weight"))
+    suffix = F.col("key").bitwiseAND(F.expr("shiftleft(1L, 8 * order) - 1"))
+    followed = edges.withColumn("suffix", suffix).join(shorter, ["order", "suffix"], "left").groupBy("order", "context", "kinds", "weight")
+    contexts = followed.agg(F.sum(F.coalesce("below", F.lit(1))).alias("below"), F.first(F.coalesce("below_weight", F.lit(256))).alias("below_weight"))
+    escape = F.log10(F.col("kinds") / F.col("weight")) - F.log10((F.col("below_weight") - F.col("below")) / F.col("below_weight"))
+    return edges.select("order", F.lit(False).alias("escape"), "key", "n", F.log10(F.col("n") / F.col("weight")).alias("value")).union(
+        contexts.select("order", F.lit(True), "context", "weight", escape)
+    )
+
+
+def run_logs(runs: DataFrame, logs: DataFrame) -> DataFrame:
+    """Log10 probability (``value``) of the last byte of each distinct run (``key``) after the bytes before it.
+
+    ``logs`` comes from ``context_logs``. Without training texts the result is empty.
+    """
+
+    def found(orders: range, known: DataFrame) -> DataFrame:
+        ends = [(k, F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))) for k in orders]
+        steps = [F.struct(F.lit(k).alias("order"), F.lit(escape).alias("escape"), (F.shiftright(end, 8) if escape else end).alias("key")) for k, end in ends for escape in (False, True)]
+        return runs.select(F.col("key").alias("run"), F.explode(F.array(*steps)).alias("step")).select("run", "step.*").join(known, ["order", "escape", "key"]).select("run", "order", "escape", "value")
+
+    logs = logs.select("order", "escape", "key", "value")
+    steps = found(range(JOINED_ORDER), F.broadcast(logs.where(F.col("order") < JOINED_ORDER))).union(found(range(JOINED_ORDER, ORDER + 1), logs.where(F.col("order") >= JOINED_ORDER)))
+    step = F.struct("order", "value")
+    by_run = steps.groupBy("run").agg(F.max(F.when(~F.col("escape"), step)).alias("byte"), F.collect_list(F.when(F.col("escape"), step)).alias("escapes"))
+    passed = F.filter("escapes", lambda e: e["order"] > F.coalesce("byte.order", F.lit(-1)))
+    return by_run.select(F.col("run").alias("key"), F.aggregate(passed, F.coalesce("byte.value", F.lit(ANY_BYTE)), lambda total, e: total + e["value"]).alias("value"))
+
+
+def frequent_table(counts: DataFrame, least: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hash tables of the keys that occur at least ``least`` times (``key``, ``n``) and their ``value``.
+
+    Keys that share a place are in the next table, the most frequent one excepted.
+    """
+    rows = counts.where(F.col("n") >= least).select("key", "n", "value").toArrow()
+    by_count = np.argsort(-rows.column("n").to_numpy(), kind="stable")
+    keys, values = rows.column("key").to_numpy().view(np.uint64)[by_count], rows.column("value").to_numpy()[by_count]
+    tables = []
+    while len(keys):
+        size = 1 << (2 * len(keys) - 1).bit_length()
+        places, first = np.unique(table_places(keys, len(tables), size), return_index=True)
+        table = np.full(size, 2**64 - 1, np.uint64), np.zeros(size)
+        table[0][places], table[1][places] = keys[first], values[first]
+        tables.append(table)
+        keys, values = np.delete(keys, first), np.delete(values, first)
+    return tables
+
+
+def table_places(keys: np.ndarray, table: int, size: int) -> np.ndarray:
+    """Place of each key in the hash table of this number and size (a power of 2)."""
+    return (keys * np.uint64(pow(0x9E3779B97F4A7C15, table + 1, 1 << 64)) >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+
+def looked_up(keys: np.ndarray, owner: np.ndarray, texts: int, tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Per text: how many of its keys the tables have, the sum of their values, and the other keys with their counts."""
+    n_found, total = np.zeros(texts, np.int64), np.zeros(texts)
+    for number, (known, values) in enumerate(tables):
+        at = table_places(keys, number, len(known))
+        found = known[at] == keys
+        n_found += np.bincount(owner[found], minlength=texts)
+        total += np.bincount(owner[found], weights=values[at[found]], minlength=texts)
+        keys, owner = keys[~found], owner[~found]
+    by_text = np.lexsort((keys, owner))
+    rare, rare_owner = keys[by_text], owner[by_text]
+    new = np.ones(len(rare), bool)
+    new[1:] = (rare[1:] != rare[:-1]) | (rare_owner[1:] != rare_owner[:-1])
+    places = np.flatnonzero(new)
+    offsets = np.searchsorted(rare_owner[places], np.arange(texts + 1)).astype(np.int32)
+    pairs = pa.StructArray.from_arrays([pa.array(rare[places].view(np.int64)), pa.array(np.diff(np.append(places, len(rare))))], names=["key", "times"])
+    return n_found, total, pa.ListArray.from_arrays(pa.array(offsets), pairs)
 
 
 def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -198,45 +199,36 @@ def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_
     ends = train.count()
     totals = words.agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     kinds, total = totals["kinds"] + (ends > 0), totals["n"] + ends
-    edges, name = trie_edges(counts.where("kind = 1").select("key", "n")), uuid.uuid4().hex
+    logs = stored(context_logs(counts.where("kind = 1").select("key", "n")))
+    runs = logs.where((F.col("order") == ORDER) & ~F.col("escape"))
 
     frequent_from = least_count(words, MAX_FREQUENT_WORDS)
-    frequent = words.where(F.col("n") >= frequent_from).toArrow()
-    keys, frequencies = frequent.column("key").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
-    order = np.argsort(keys)
-    tables = spark.sparkContext.broadcast((edges, np.append(keys[order], np.uint64(2**64 - 1)), np.append(np.log10(frequencies[order] + 0.5), 0.0)))
+    word_table = frequent_table(words.withColumn("value", F.log10(F.col("n") + 0.5)), frequent_from)
+    tables = spark.sparkContext.broadcast((word_table, frequent_table(runs, least_count(runs, MAX_FREQUENT_RUNS))))
     end_value = float(np.log10(ends + 0.5))
 
     rare_type = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("times", T.LongType())]))
-    schema = T.StructType([source.schema["doc_id"], *(T.StructField(c, t) for c, t in (("n_tokens", T.LongType()), ("frequent", T.LongType()), ("logs", T.DoubleType()), ("score", T.DoubleType()), ("rare", rare_type)))])
+    fields = (("n_tokens", T.LongType()), ("frequent", T.LongType()), ("logs", T.DoubleType()), ("rare", rare_type), ("run_logs", T.DoubleType()), ("rare_runs", rare_type))
+    schema = T.StructType([source.schema["doc_id"], *(T.StructField(c, t) for c, t in fields)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges, known, logs = tables.value
-        contexts = _built_model(name, edges)
+        frequent_words, frequent_runs = tables.value
         for batch in text_slices(batches, "text"):
             hashes, first = word_hashes(batch.column("text"))
-            at = np.searchsorted(known, hashes)
-            found = known[at] == hashes
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            n_found = np.bincount(owner[found], minlength=batch.num_rows)
-            value = np.bincount(owner[found], weights=logs[at[found]], minlength=batch.num_rows).astype(np.float64)
-            rare, rare_owner = hashes[~found], owner[~found]
-            by_text = np.lexsort((rare, rare_owner))
-            rare, rare_owner = rare[by_text], rare_owner[by_text]
-            new = np.ones(len(rare), bool)
-            new[1:] = (rare[1:] != rare[:-1]) | (rare_owner[1:] != rare_owner[:-1])
-            places = np.flatnonzero(new)
-            offsets = np.searchsorted(rare_owner[places], np.arange(batch.num_rows + 1)).astype(np.int32)
-            pairs = pa.StructArray.from_arrays([pa.array(rare[places].view(np.int64)), pa.array(np.diff(np.append(places, len(rare))))], names=["key", "times"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(first) + 1), pa.array(n_found), pa.array(value), pa.array(contexts.scores(batch.column("text"))), pa.ListArray.from_arrays(pa.array(offsets), pairs)],
-                names=schema.names,
-            )
+            n_found, value, rare = looked_up(hashes, np.repeat(np.arange(batch.num_rows), np.diff(first)), batch.num_rows, frequent_words)
+            _, run_value, rare_runs = looked_up(*predicted_runs(batch.column("text")), batch.num_rows, frequent_runs)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first) + 1), pa.array(n_found), pa.array(value), rare, pa.array(run_value), rare_runs], names=schema.names)
 
     scored = stored(source.mapInArrow(score, schema))
     rare = scored.select("doc_id", F.explode("rare").alias("word")).select("doc_id", "word.key", "word.times")
     known = rare.join(words.where(F.col("n") < frequent_from), "key").groupBy("doc_id").agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("found_logs"))
+    rare_runs = scored.select("doc_id", F.explode("rare_runs").alias("run")).select("doc_id", "run.key", "run.times")
+    values = run_logs(stored(rare_runs.select("key").distinct()), logs)
+    joined = rare_runs.join(values, "key", "left").groupBy("doc_id").agg(F.sum(F.col("times") * F.coalesce("value", F.lit(ANY_BYTE))).alias("joined_logs"))
     unknown = F.col("n_tokens") - 1 - F.col("frequent") - F.coalesce("found", F.lit(0))
     base = F.col("logs") + F.coalesce("found_logs", F.lit(0.0)) + unknown * F.log10(F.lit(0.5)) + F.lit(end_value) - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (kinds + 1)))
     n_known = F.col("n_tokens") - unknown - F.lit(0 if ends else 1)
-    return scored.join(known, "doc_id", "left").select("doc_id", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    score_value = F.col("run_logs") + F.coalesce("joined_logs", F.lit(0.0))
+    return scored.join(known, "doc_id", "left").join(joined, "doc_id", "left").select(
+        "doc_id", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), score_value.alias("score")
+    )
