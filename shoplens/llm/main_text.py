@@ -3,7 +3,7 @@
 A page is a row of text blocks, each under a path of tags from the root. Text length and
 punctuation are added up per path and divided by the number of blocks, so that paths of
 running text stand out from paths of menus and notes. The ratios are smoothed over
-neighbouring blocks, fused with what the tags themselves say, and paths above a threshold
+neighbouring blocks and weighted by what the tags themselves say, and blocks above a threshold
 give the text.
 """
 
@@ -36,14 +36,18 @@ AROUND_NAMES = re.compile(
 )
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 ARTICLE = {"article", "main"}
+# Classes of these speak of the page's layout, such as "has-sidebar".
+NAMED_FREELY = {"html", "body"} | ARTICLE
 # Tags that a new one of the given kind closes if they are still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 PUNCTUATION = re.compile(r"[.,;:!?、。]")
 
-# A path is kept from this share of the page's best smoothed ratio. Inside an article tag the ratio
-# counts as at least the best one.
+# A block is kept from this share of the page's best smoothed ratio. If the best one lies inside an
+# article tag, ratios inside such tags count twice and others half. Otherwise the tags mark
+# something else, such as teasers, and do not count.
 LEAST_RATIO = 0.3
+ARTICLE_WEIGHT = 2
 SMOOTHING = (0.25, 0.5, 0.25)
 
 
@@ -95,7 +99,7 @@ def page_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
                 stack.pop()
             _, around, article = stack[-1] if stack else ("", False, False)
             names = " ".join(a or b or c for a, b, c in NAMED.findall(tag[3])) if tag[3] else ""
-            around = around or name in AROUND or bool(names and name not in ("html", "body") and AROUND_NAMES.search(names))
+            around = around or name in AROUND or bool(names and name not in NAMED_FREELY and AROUND_NAMES.search(names))
             stack.append((name, around, article or name in ARTICLE))
     add(html[at:])
     finish()
@@ -103,7 +107,7 @@ def page_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
 
 
 def main_text(html: str | None) -> str:
-    """Blocks of the paths chosen by their ratios, joined by blank lines; empty if there are none."""
+    """Blocks chosen by the ratios of their paths, joined by blank lines; empty if there are none."""
     blocks = page_blocks(html or "")
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text, _, _ in blocks:
@@ -118,12 +122,11 @@ def main_text(html: str | None) -> str:
     for i, (path, _, _, _) in enumerate(blocks):
         smooth[path] += sum(w * r for w, r in zip(SMOOTHING, padded[i : i + 3])) / totals[path][2]
     best = max(smooth.values(), default=0.0)
-    has_article = any(article and not around for _, _, around, article in blocks)
+    in_article = any(article and not around and smooth[path] == best for path, _, around, article in blocks)
 
     def fused(path: str, around: bool, article: bool) -> float:
-        if around or (has_article and not article):
-            return 0.0
-        return max(smooth[path], best) if article else smooth[path]
+        weight = (ARTICLE_WEIGHT if article else 1 / ARTICLE_WEIGHT) if in_article else 1
+        return 0.0 if around else smooth[path] * weight
 
     return "\n\n".join(text for path, text, around, article in blocks if (score := fused(path, around, article)) > 0 and score >= LEAST_RATIO * best)
 
