@@ -1,8 +1,8 @@
 """Benchmark questions in training documents, also with other numbers, names and units.
 
 Texts are turned into templates: numbers, units and names become typed placeholders, other
-words lose case and punctuation. Windows of template words are matched by hash. In each
-place where a document matches a question, the values in the placeholders must fit: one
+words lose case and punctuation. Windows of template words are matched by hash. In each window
+that a document shares with a question, the values in the placeholders must fit: one
 value of the question always stands for the same value of the document. All of it is Spark
 SQL expressions; a document's text is read once and only hashes of its windows are joined.
 """
@@ -22,7 +22,8 @@ LEAST_SHARE = 0.3
 UNITS = "kg|mg|g|km|cm|mm|m|mi|ft|in|lb|oz|ml|l|s|ms|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|meters?|metres?|feet|inches|pounds?|dollars?|euros?|cents?|percent|degrees?"
 
 # Placeholders are written #number=42, #unit=kg and #name=Ada, so that the value can be cut off.
-# A capital after a word that does not end a sentence starts a name.
+# A capital after a word that does not end a sentence starts a name. At the start of a sentence it may
+# start any word, so a text that has the same word as a name elsewhere is read both ways.
 NAME = (r"\p{Lu}(?<=[\p{L}\p{N},;]\x20\p{Lu})\p{Ll}+", " #name=$0 ")
 NUMBERS = (
     (rf"(?<![\p{{L}}\p{{N}}=])(\d+(?:[.,:/]\d+)*)\x20?({UNITS})(?![\p{{L}}\p{{N}}])", " #number=$1 #unit=$2 "),
@@ -31,13 +32,27 @@ NUMBERS = (
 BETWEEN_WORDS = r"(?:[^\p{L}\p{N}#=.,:/]|[.,:/](?!\p{N}))+"
 
 
-def _template_words(text: Column) -> Column:
-    """The text's words in lower case, placeholders with their values."""
+def _marked(text: Column) -> Column:
+    """The text with placeholders and their values."""
     named = F.regexp_replace(text, *NAME)
     numbered = named
     for pattern, replacement in NUMBERS:
         numbered = F.regexp_replace(numbered, pattern, replacement)
-    return F.array_remove(F.split(F.lower(F.when(text.rlike("[0-9]"), numbered).otherwise(named)), BETWEEN_WORDS), "")
+    return F.when(text.rlike("[0-9]"), numbered).otherwise(named)
+
+
+def _template_words(text: Column) -> Column:
+    """The text's words in lower case, placeholders with their values."""
+    return F.array_remove(F.split(F.lower(_marked(text)), BETWEEN_WORDS), "")
+
+
+def _with_first_names(text: Column, valued: Column) -> Column:
+    """The template words ``valued`` with names at the start of sentences as placeholders too; null if there are none."""
+    names = F.array_distinct(F.filter(valued, lambda w: w.startswith("#name=")))
+    cased = F.array_remove(F.split(_marked(text), BETWEEN_WORDS), "")
+    name = F.lit("#name=")
+    read = F.zip_with(valued, cased, lambda w, c: F.when((c != w) & F.array_contains(names, F.concat(name, w)), F.concat(name, w)).otherwise(w))
+    return F.when(F.exists(valued, lambda w: w.startswith("#name=")), F.nullif(read, valued))
 
 
 def template_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -48,7 +63,9 @@ def template_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     values belong to the key, as a row of mere placeholders says nothing.
     """
     # Going through explode, the words are worked out once and not again for every use below.
-    valued = texts.select("id", F.explode(F.array(_template_words(F.col("text")))).alias("valued")).where(F.size("valued") > 0)
+    plain = texts.select("id", "text", F.explode(F.array(_template_words(F.col("text")))).alias("plain")).where(F.size("plain") > 0)
+    readings = F.array(F.struct(F.col("plain").alias("valued"), F.lit(None).cast("array<string>").alias("plain")), F.struct(_with_first_names(F.col("text"), F.col("plain")).alias("valued"), "plain"))
+    valued = plain.select("id", F.explode(readings).alias("reading")).select("id", "reading.*").where("valued is not null")
     has_slots = F.exists("valued", lambda w: w.startswith("#"))
     template = F.transform("valued", lambda w: F.when(w.startswith("#"), F.substring_index(w, "=", 1)).otherwise(w))
     words = valued.withColumn("has_slots", has_slots).withColumn("template", F.when(F.col("has_slots"), template).otherwise(F.col("valued")))
@@ -61,7 +78,9 @@ def template_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
             return F.struct(at.alias("at"), F.lit(width).alias("width"), key.alias("key"), slots.alias("slots"))
 
         starts = F.sequence(F.lit(1), F.size("template") - (width - 1))
-        return F.when(F.size("template") >= width, F.transform(starts, window))
+        # The second reading adds only the windows that it changes.
+        changed = F.filter(starts, lambda at: F.slice("valued", at, F.lit(width)) != F.slice("plain", at, F.lit(width)))
+        return F.when(F.size("template") >= width, F.transform(F.when(F.col("plain").isNull(), starts).otherwise(changed), window))
 
     found = [words.select("id", F.explode(windows(width)).alias("w")) for width in widths]
     rows = found[0]
@@ -89,12 +108,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     hits = template_windows(texts, widths or [WINDOW_WORDS]).join(broadcast_if_small(keys), ["key", "width"])
 
     pairs = F.transform(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc")))
-    places = hits.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("place")).agg(
-        F.collect_set("item_at").alias("found"), F.first("n_windows").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")
+    fitting = hits.withColumn("pairs", pairs).where(F.size(F.array_distinct("pairs")) == F.size(F.array_distinct("item_slots")))
+    places = fitting.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("place")).agg(
+        F.collect_set("item_at").alias("found"), F.first("n_windows").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("slots")
     )
-    fitting = places.where(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"]))))
     changed = F.size(F.filter("slots", lambda s: s["item"] != s["doc"]))
-    leaks = fitting.groupBy("doc_id", "item_id").agg(
+    leaks = places.groupBy("doc_id", "item_id").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.first("n_windows")).alias("share"), F.min(changed).alias("changed_slots")
     )
     return leaks.where(F.col("share") >= LEAST_SHARE)
