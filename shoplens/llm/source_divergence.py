@@ -38,6 +38,9 @@ BLOCK_ROWS = 100_000
 
 ABSENT = -1
 
+# Counts that a task holds in memory to add them up before they are written.
+HELD_ROWS = 1_000_000
+
 # Letters and all bytes of other scripts make up words.
 IN_TERM = np.zeros(256, bool)
 IN_TERM[[b for b in range(256) if b >= 0x80 or chr(b).isalpha()]] = True
@@ -65,30 +68,44 @@ def _terms(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return terms, np.searchsorted(offsets, starts, "right") - 1
 
 
+def _slice_counts(batch: pa.RecordBatch) -> pa.Table:
+    """Occurrences and documents per language, source and word of a few texts."""
+    terms, text = _terms(batch.column("text"))
+    coded = terms.dictionary_encode()
+    size = max(1, len(coded.dictionary))
+    keys = pa.table({c: batch.column(c).cast(pa.large_string()) for c in GROUP})
+    groups = keys.group_by(GROUP).aggregate([])
+    place = {pair: i for i, pair in enumerate(zip(*(groups.column(c).to_pylist() for c in GROUP)))}
+    group = np.array([place[pair] for pair in zip(*(keys.column(c).to_pylist() for c in GROUP))], np.int64)
+    per_text, n = np.unique(text * size + coded.indices.to_numpy(), return_counts=True)
+    found, where = np.unique(group[per_text // size] * size + per_text % size, return_inverse=True)
+    counts = {"n": np.bincount(where, n, len(found)).astype(np.int64), "docs": np.bincount(where, minlength=len(found)).astype(np.int64)}
+    pairs = groups.take(found // size)
+    return pa.table({**{c: pairs.column(c) for c in GROUP}, "term": coded.dictionary.take(found % size), **counts})
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents per language, source and word of each slice of texts."""
+    """Counts of a task's texts, added up while at most about ``HELD_ROWS`` of them are held."""
+    held, rows = [], 0
+
+    def added_up() -> pa.Table:
+        summed = pa.concat_tables(held).group_by([*GROUP, "term"]).aggregate([("n", "sum"), ("docs", "sum")])
+        return summed.rename_columns([*GROUP, "term", "n", "docs"])
+
+    def written(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        return iter(table.cast(pa.schema([*[(c, pa.string()) for c in [*GROUP, "term"]], ("n", pa.int64()), ("docs", pa.int64())])).to_batches(100_000))
+
     for batch in text_slices(batches, "text"):
-        terms, text = _terms(batch.column("text"))
-        if len(terms) == 0:
-            continue
-        coded = terms.dictionary_encode()
-        size = len(coded.dictionary)
-        keys = pa.table({c: batch.column(c) for c in GROUP})
-        groups = keys.group_by(GROUP).aggregate([])
-        place = {pair: i for i, pair in enumerate(zip(*(groups.column(c).to_pylist() for c in GROUP)))}
-        group = np.array([place[pair] for pair in zip(*(keys.column(c).to_pylist() for c in GROUP))], np.int64)
-        per_text, n = np.unique(text * size + coded.indices.to_numpy(), return_counts=True)
-        found, where = np.unique(group[per_text // size] * size + per_text % size, return_inverse=True)
-        pairs = groups.take(found // size)
-        yield pa.RecordBatch.from_arrays(
-            [
-                *[pairs.column(c).combine_chunks().cast(pa.string()) for c in GROUP],
-                coded.dictionary.take(found % size).cast(pa.string()),
-                pa.array(np.bincount(where, n, len(found)).astype(np.int64)),
-                pa.array(np.bincount(where, minlength=len(found)).astype(np.int64)),
-            ],
-            names=["lang", "source", "term", "n", "docs"],
-        )
+        held.append(_slice_counts(batch))
+        rows += held[-1].num_rows
+        if rows > HELD_ROWS:
+            held = [added_up()]
+            rows = held[0].num_rows
+            if rows > HELD_ROWS // 2:
+                yield from written(held[0])
+                held, rows = [], 0
+    if held:
+        yield from written(added_up())
 
 
 def split_digests(counts: DataFrame) -> DataFrame:
