@@ -24,39 +24,29 @@ def table_has_rows(spark: SparkSession, name: str) -> bool:
     return not spark.table(name).isEmpty()
 
 
-def write_clustered(
-    df: DataFrame,
-    partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
-    range_by: Sequence[str] = (),
-):
-    """A writer laid out for range lookups.
-
-    Rows are range-partitioned on ``range_by`` (balanced tasks even when one partition
-    value is large), sorted within each task by ``sort_by`` so Parquet row-group
-    statistics prune well, and split into folders by ``partition_by``.
+def write_clustered(df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
+    """A writer laid out for range lookups, with files of an even size.
+
+    Spark sizes the writing tasks by the data (``spark.sql.adaptive.advisoryPartitionSizeInBytes``):
+    small partition values share a task and large ones are split over several, so files neither
+    shrink nor grow with the table. Rows are sorted within each task by ``sort_by``, which keeps
+    the value ranges in Parquet's statistics narrow.
     """
-    spark = df.sparkSession
-    out = df
-    if range_by:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(parts, *range_by)
     order = list(partition_by) + [c for c in sort_by if c not in partition_by]
+    out = df.hint("rebalance", *partition_by)
     if order:
         out = out.sortWithinPartitions(*order)
     writer = out.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of the current version of table ``name``."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
 
 
 def replace_table(
-    df: DataFrame,
-    name: str,
-    root: str | None = None,
-    partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
-    range_by: Sequence[str] = (),
+    df: DataFrame, name: str, root: str | None = None, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and switch the name to it.
 
@@ -69,7 +59,7 @@ def replace_table(
     version = uuid.uuid4().hex[:12]
     staging = f"{name}__staging_{version}"
     location = f"{root}/{name}/v-{version}"
-    write_clustered(df, partition_by, sort_by, range_by).option("path", location).saveAsTable(staging)
+    write_clustered(df, partition_by, sort_by).option("path", location).saveAsTable(staging)
     previous = f"{name}__previous"
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE IF EXISTS {previous}")

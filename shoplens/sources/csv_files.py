@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplens.sources.csv_lines import CSV_OPTIONS, EVENT_FIELDS, EVENT_RULES, event_fields, load_checked_files
+from shoplens.sources.csv_lines import CSV_OPTIONS, EVENT_FIELDS, EVENT_RULES, ITEM_FIELDS, event_fields, item_fields, load_checked_files
 
 CORRUPT = "_corrupt_record"
 
@@ -77,28 +77,27 @@ def load_event_directory(spark: SparkSession, directory: str, target: str) -> Da
     for rule in EVENT_RULES:
         bad = F.col(f"bad_{rule}") if bad is None else bad | F.col(f"bad_{rule}")
     counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"), F.count_if(bad).alias("invalid_lines"))
-    status = (
-        files.join(counts, "file_name", "left")
-        .select(
-            "file_name",
-            F.regexp_replace("file_name", r"\.csv$", "").alias("source_table"),
-            F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-            F.when(F.coalesce("invalid_lines", F.lit(0)) == 0, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-        )
-        .collect()
+    status = files.join(counts, "file_name", "left").select(
+        "file_name",
+        F.regexp_replace("file_name", r"\.csv$", "").alias("source_table"),
+        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+        F.when(F.coalesce("invalid_lines", F.lit(0)) == 0, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
     )
     return load_checked_files(spark, status, rows, target)
 
 
 def read_items_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The four item columns, typed, keeping null and empty strings apart."""
-    raw = _raw_csv(spark, path, ["product_id", "category_id", "category_code", "brand"])
-    return raw.select(
-        F.col("product_id").try_cast("bigint").alias("product_id"),
-        F.col("category_id").try_cast("bigint").alias("category_id"),
-        "category_code",
-        "brand",
-    )
+    """The four item columns, typed, keeping null and empty strings apart, all or nothing.
+
+    Raises ``ValueError`` when a line has another number of fields, an unreadable id or a text
+    that is too long.
+    """
+    raw = _raw_csv(spark, path, ITEM_FIELDS)
+    items = raw.select(*item_fields({name: F.col(name) for name in ITEM_FIELDS}, F.col(CORRUPT).isNull()))
+    broken = items.where("bad").count()
+    if broken:
+        raise ValueError(f"rejected load of {path}: {broken} lines cannot be loaded")
+    return items.select(*ITEM_FIELDS)
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:

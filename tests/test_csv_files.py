@@ -107,3 +107,24 @@ def test_query_table_and_ordering(spark):
         assert asc == [2, 3, 1] and desc == [1, 3, 2]
     finally:
         spark.catalog.dropTempView("ordering_check")
+
+
+def test_header_only_file_gives_an_empty_table(spark, tmp_path):
+    folder = tmp_path / "events"
+    folder.mkdir()
+    header = "event_time,event_type,product_id,price,user_id,user_session\n"
+    (folder / "data_2023_apr.csv").write_text(header)
+    (folder / "data_2023_may.csv").write_text(header + "2023-05-01 00:00:00 UTC,cart,1,2.50,3,\n")
+    report = csv_files.load_event_directory(spark, str(folder), str(tmp_path / "t")).collect()
+    assert [tuple(r) for r in report] == [("data_2023_apr", "loaded", 0), ("data_2023_may", "loaded", 1)]
+    empty = spark.read.parquet(str(tmp_path / "t" / "source_table=data_2023_apr"))
+    assert empty.count() == 0 and empty.columns == csv_lines.EVENT_FIELDS
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 1
+
+
+@pytest.mark.parametrize("line", ["1,2,a.b", "one,2,a.b,c", "1,2," + "x" * 256 + ",c"])
+def test_bad_item_files_are_rejected(spark, tmp_path, line):
+    path = tmp_path / "item_bad.csv"
+    path.write_text(f"product_id,category_id,category_code,brand\n1,2,a.b,c\n{line}\n")
+    with pytest.raises(ValueError, match="1 lines"):
+        csv_files.read_items_csv(spark, str(path))
