@@ -27,6 +27,25 @@ VALUES_PER_RANGE = 100_000
 MAX_RANGES = 4096
 
 
+def with_ranges(counts: DataFrame, distinct: Mapping[int, int]) -> DataFrame:
+    """Add ``_range``, which cuts each column's values into ascending ranges of similar size.
+
+    ``counts`` holds distinct values as ``(column, value, ...)`` with columns numbered from 0, and
+    ``distinct`` says how many values each column has.
+    """
+    ranges = max(1, min(MAX_RANGES, max(distinct.values(), default=0) // VALUES_PER_RANGE + 1))
+    cut_lists = {i: [] for i in distinct}
+    if ranges > 1:
+        fractions = [i / ranges for i in range(1, ranges)]
+        for r in counts.groupBy("column").agg(F.percentile_approx("value", fractions, 10 * ranges).alias("cuts")).collect():
+            if distinct[r["column"]] > VALUES_PER_RANGE:
+                cut_lists[r["column"]] = sorted(set(float(c) for c in r["cuts"]))
+    if not any(cut_lists.values()):
+        return counts.withColumn("_range", F.lit(0))
+    cut_map = F.create_map(*[x for i, cuts in cut_lists.items() for x in (F.lit(i), F.array(*[F.lit(c) for c in cuts]).cast("array<double>"))])
+    return counts.withColumn("_range", F.size(F.filter(F.element_at(cut_map, F.col("column")), lambda c: c <= F.col("value"))))
+
+
 def exact_quantiles_many(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> dict[str, dict[float, float | None]]:
     """Exact interpolated quantiles of several columns in shared passes.
 
@@ -46,21 +65,7 @@ def exact_quantiles_many(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -
             r["column"]: r
             for r in counts.groupBy("column").agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()
         }
-        most = max((int(r["distinct"]) for r in stats.values()), default=0)
-        ranges = max(1, min(MAX_RANGES, most // VALUES_PER_RANGE + 1))
-        cut_lists = {i: [] for i in range(len(names))}
-        if ranges > 1:
-            fractions = [i / ranges for i in range(1, ranges)]
-            cuts = counts.groupBy("column").agg(F.percentile_approx("value", fractions, 10 * ranges).alias("cuts")).collect()
-            for r in cuts:
-                if int(stats[r["column"]]["distinct"]) > VALUES_PER_RANGE:
-                    cut_lists[r["column"]] = sorted(set(float(c) for c in r["cuts"]))
-        cut_map = F.create_map(
-            *[x for i in range(len(names)) for x in (F.lit(i), F.array(*[F.lit(c) for c in cut_lists[i]]).cast("array<double>"))]
-        )
-        ranged = counts.withColumn(
-            "_range", F.size(F.filter(F.element_at(cut_map, F.col("column")), lambda c: c <= F.col("value")))
-        )
+        ranged = with_ranges(counts, {i: int(r["distinct"]) for i, r in stats.items()})
         running = Window.partitionBy("column", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
         ranked = ranged.withColumn("_upto", F.sum("rows").over(running))
         sizes = sorted(
@@ -114,6 +119,39 @@ def exact_quantiles_many(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -
         counts.unpersist()
 
 
+def distribution_distances(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Exact two-sample Kolmogorov-Smirnov distance of every column between two tables.
+
+    It is the largest gap between the shares of values up to any number; nulls and NaN do not count,
+    and a column without values in either table gives ``None``. Running counts over the merged
+    distinct values are taken range by range, so no task sees a whole column.
+    """
+
+    def values(df: DataFrame, a: int, b: int) -> DataFrame:
+        named = [F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns)]
+        held = df.select(F.explode(F.array(*named)).alias("_v")).select("_v.*").where("value IS NOT NULL AND NOT isnan(value)")
+        return held.select("*", F.lit(a).alias("a"), F.lit(b).alias("b"))
+
+    both = values(first, 1, 0).union(values(second, 0, 1))
+    counts = both.groupBy("column", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = counts.groupBy("column").agg(F.count(F.lit(1)).alias("distinct"), F.sum("a").alias("all_a"), F.sum("b").alias("all_b")).collect()
+        ranged = with_ranges(counts, {r["column"]: r["distinct"] for r in totals})
+        earlier = Window.partitionBy("column").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        starts = ranged.groupBy("column", "_range").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+        starts = starts.select("column", "_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in "ab"])
+        running = Window.partitionBy("column", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        summed = ranged.select("column", "_range", *[F.sum(c).over(running).alias(f"upto_{c}") for c in "ab"])
+        sizes = first.sparkSession.createDataFrame([tuple(r) for r in totals], "column int, distinct long, all_a long, all_b long")
+        # At most MAX_RANGES rows a column.
+        placed = summed.join(F.broadcast(starts), ["column", "_range"]).join(F.broadcast(sizes), "column").where("all_a > 0 AND all_b > 0")
+        gap = F.abs((F.col("before_a") + F.col("upto_a")) / F.col("all_a") - (F.col("before_b") + F.col("upto_b")) / F.col("all_b"))
+        found = {r["column"]: r["distance"] for r in placed.groupBy("column").agg(F.max(gap).alias("distance")).collect()}
+        return {c: found.get(i) for i, c in enumerate(columns)}
+    finally:
+        counts.unpersist()
+
+
 def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> dict[float, float | None]:
     """Exact linearly interpolated quantiles of one column (nulls ignored): ``{q: value}``."""
     return exact_quantiles_many(df, {column: list(probabilities)})[column]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import CART, PURCHASE, VIEW
@@ -113,3 +113,24 @@ def daily_spend_per_customer(calendar_rows: DataFrame) -> DataFrame:
         .withColumn("avg_spend", F.try_divide(F.col("sales").cast("double"), F.col("customers").cast("double")))
         .orderBy("date")
     )
+
+
+def _group_name(column: str | Column) -> Column:
+    """Lower case without surrounding white space; ``unknown`` if nothing is left."""
+    name = F.lower(F.regexp_replace(column, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    return F.when(name != "", name).otherwise("unknown")
+
+
+def category_brand_sales(purchases: DataFrame) -> DataFrame:
+    """Purchases, distinct buyers and revenue per main category and brand, with the share of all revenue.
+
+    The main category is the part of ``category_code`` before its first dot.
+    """
+    groups = purchases.groupBy(_group_name(F.substring_index("category_code", ".", 1)).alias("category"), _group_name("brand").alias("brand"))
+    sales = groups.agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    )
+    everything = F.sum("revenue").over(Window.partitionBy()).cast("double")
+    return sales.withColumn("revenue_pct", F.try_divide(100 * F.col("revenue").cast("double"), everything))

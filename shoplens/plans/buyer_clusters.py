@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shoplens.operators import clustering, segments
 from shoplens.operators.purchases import priced_purchases
 from shoplens.plans.segmentation import SEGMENTED_BUYERS_SQL, buyer_features
+from shoplens.sources.catalog import replace_table
 from shoplens.tables import SHOP_EVENTS, read_table
 
+CUSTOMER_TABLE = "customers"
 BEHAVIOUR = ["total_purchases", "total_spent", "avg_purchase_value", "days_since_last_purchase", "engagement_rate", "purchase_intensity"]
 RFM = ["total_purchases", "total_spent", "days_since_last_purchase"]
 BEHAVIOUR_CLUSTERS, RFM_CLUSTERS = 6, 5
@@ -40,15 +42,27 @@ def elbow_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.elbow_point(_elbow(spark, data_dir))
 
 
-def _behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = clustering.prepared_points(buyer_features(spark, data_dir), "customer_id", BEHAVIOUR)
+def _behaviour_clusters(buyers: DataFrame) -> DataFrame:
+    points = clustering.prepared_points(buyers, "customer_id", BEHAVIOUR)
     centroids, _ = clustering.kmeans(points, BEHAVIOUR_CLUSTERS)
-    return clustering.assign(points, centroids)
+    return clustering.assign(points, centroids).select("customer_id", "cluster")
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six behaviour clusters of buyers."""
-    return _behaviour_clusters(spark, data_dir).select("customer_id", "cluster")
+def customer_clusters(spark: SparkSession, data_dir: str, buyers: DataFrame | None = None) -> DataFrame:
+    """Six behaviour clusters of buyers; ``buyers`` may be the stored buyer table."""
+    return _behaviour_clusters(buyer_features(spark, data_dir) if buyers is None else buyers)
+
+
+def build_customer_table(spark: SparkSession, data_dir: str, name: str = CUSTOMER_TABLE, root: str | None = None) -> DataFrame:
+    """Build and replace the table of all buyers with their features, behaviour cluster and segment.
+
+    The events are read once. Segment reports and clustering take the returned table as ``buyers``,
+    so they need not read the events again.
+    """
+    features = buyer_features(spark, data_dir)
+    clusters = _behaviour_clusters(features) if not features.isEmpty() else features.select("customer_id", F.lit(0).alias("cluster"))
+    buyers = segments.assign_segments(features.join(clusters, "customer_id"))
+    return replace_table(buyers, name, root, sort_by=["customer_id"])
 
 
 def _rfm_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +93,9 @@ def projected_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, revenue, behaviour clusters in use and segments in use."""
-    segmented = segments.assign_segments(buyer_features(spark, data_dir))
-    clusters = _behaviour_clusters(spark, data_dir).agg(F.count_distinct("cluster").alias("n")).first()["n"]
+    features = buyer_features(spark, data_dir)
+    segmented = segments.assign_segments(features)
+    clusters = _behaviour_clusters(features).agg(F.count_distinct("cluster").alias("n")).first()["n"]
     totals = segmented.agg(
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum("total_spent"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.materialize import materialize
+from shoplens.functions.quantiles import distribution_distances
 from shoplens.operators import features as feat
 from shoplens.operators import profiling, selection
 from shoplens.session import scratch_path
@@ -43,6 +44,15 @@ def validate_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(test)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per skill: missing values in both tables, and how far the unlabelled values are from the labelled ones."""
+    tables = [_train(spark, data_dir), read_table(spark, data_dir, KNIGHT_TEST)]
+    missing = [t.agg(*[F.avg((F.col(c).isNull() | F.isnan(c)).cast("double")).alias(c) for c in SKILL_COLUMNS]).first() for t in tables]
+    distances = distribution_distances(*tables, SKILL_COLUMNS)
+    rows = [(c, missing[0][c], missing[1][c], distances[c]) for c in SKILL_COLUMNS]
+    return spark.createDataFrame(rows, "feature string, train_null_share double, test_null_share double, distance double")
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, type, rows and nulls of every labelled-table column."""
     return profiling.profile(_train(spark, data_dir))
@@ -270,3 +280,18 @@ s AS (SELECT feature, avg(value) AS m, stddev_samp(value) AS sd, min(value) AS l
 z AS (SELECT l.feature, CASE WHEN s.lo = s.hi THEN l.value ELSE (l.value - s.m) / s.sd END AS v FROM long l JOIN s USING (feature))
 SELECT feature AS column, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, max(v) AS max FROM z GROUP BY feature
 """
+
+_SKILLS = ", ".join(SKILL_COLUMNS)
+_PRESENT_SKILLS = ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in SKILL_COLUMNS)
+
+FEATURE_DRIFT_SQL = f"""
+WITH train AS (SELECT feature, v FROM (SELECT {_PRESENT_SKILLS} FROM knight_train) UNPIVOT INCLUDE NULLS (v FOR feature IN ({_SKILLS}))),
+     test AS (SELECT feature, v FROM (SELECT {_PRESENT_SKILLS} FROM knight_test) UNPIVOT INCLUDE NULLS (v FOR feature IN ({_SKILLS}))),
+     steps AS (SELECT feature, v, count(*) FILTER (t) AS a, count(*) FILTER (NOT t) AS b
+               FROM (SELECT *, true AS t FROM train UNION ALL SELECT *, false FROM test) WHERE v IS NOT NULL GROUP BY ALL),
+     shares AS (SELECT feature, sum(a) OVER w / sum(a) OVER p AS a, sum(b) OVER w / sum(b) OVER p AS b
+                FROM steps WINDOW w AS (PARTITION BY feature ORDER BY v), p AS (PARTITION BY feature))
+SELECT feature, (SELECT avg((v IS NULL)::INT) FROM train t WHERE t.feature = s.feature) AS train_null_share,
+       (SELECT avg((v IS NULL)::INT) FROM test t WHERE t.feature = s.feature) AS test_null_share, max(abs(a - b)) AS distance
+FROM shares s GROUP BY feature
+"""

@@ -14,8 +14,11 @@ from shoplens.functions.columns import DEFAULT_AS_OF
 from shoplens.functions.materialize import materialize
 from shoplens.operators import segments
 from shoplens.operators.purchases import positive_purchases
+from shoplens.sources.catalog import replace_table
 from shoplens.tables import SEGMENT_CAMPAIGNS, SHOP_EVENTS, read_table
 
+SEGMENTED_TABLE = "segmented_customers"
+
 
 def buyer_features(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Materialised per-buyer features with engagement columns."""
@@ -29,6 +32,11 @@ def segmented_buyers(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
     return segments.assign_segments(buyer_features(spark, data_dir, as_of))
 
 
+def _segmented(spark: SparkSession, data_dir: str, buyers: DataFrame | None) -> DataFrame:
+    """The stored buyer table if there is one, else segments computed from the events."""
+    return segmented_buyers(spark, data_dir) if buyers is None else buyers
+
+
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend and activity per buyer."""
     events = read_table(spark, data_dir, SHOP_EVENTS).select("event_time", "event_type", "price", "user_id")
@@ -59,20 +67,25 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented_buyers(spark, data_dir).select("customer_id", "customer_segment")
 
 
-def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers and share per segment."""
-    return segments.segment_distribution(segmented_buyers(spark, data_dir))
+def segment_distribution(spark: SparkSession, data_dir: str, buyers: DataFrame | None = None) -> DataFrame:
+    """Buyers and share per segment; ``buyers`` may be the stored buyer table."""
+    return segments.segment_distribution(_segmented(spark, data_dir, buyers))
+
 
+def segment_metrics(spark: SparkSession, data_dir: str, buyers: DataFrame | None = None) -> DataFrame:
+    """Per-segment means of spend, purchases and recency; ``buyers`` may be the stored buyer table."""
+    return segments.segment_metrics(_segmented(spark, data_dir, buyers))
 
-def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-segment means of spend, purchases and recency."""
-    return segments.segment_metrics(segmented_buyers(spark, data_dir))
 
+def customer_segmentation_report(spark: SparkSession, data_dir: str, buyers: DataFrame | None = None) -> DataFrame:
+    """The segmentation report with campaigns.
 
-def customer_segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segmentation report with campaigns."""
-    campaigns = read_table(spark, data_dir, SEGMENT_CAMPAIGNS)
-    return segments.segmentation_report(segmented_buyers(spark, data_dir), campaigns)
+    ``buyers`` may be the stored buyer table. Without it, the buyers are computed from the events and
+    kept with their segment in the table ``segmented_customers``.
+    """
+    if buyers is None:
+        buyers = replace_table(segmented_buyers(spark, data_dir), SEGMENTED_TABLE, sort_by=["customer_id"])
+    return segments.segmentation_report(buyers, read_table(spark, data_dir, SEGMENT_CAMPAIGNS))
 
 
 def recency_frequency_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from shoplens.operators import clustering
 from shoplens.plans import buyer_clusters as jobs
+from shoplens.plans import segmentation
 
 
 def test_spend_features_match_sql(spark, sf_dir, compare_with_sql):
@@ -96,3 +97,27 @@ def test_summary_matches_sql(spark, request, compare_with_sql, folder):
 def test_summary_counts(spark, small_dir):
     row = jobs.segmentation_summary(spark, small_dir).first()
     assert row["customers"] > 0 and 1 <= row["clusters"] <= 6 and 1 <= row["segments"] <= 6
+
+
+def test_reports_and_clustering_read_the_stored_buyers(spark, odd_dir, tmp_path, compare_with_sql):
+    table = jobs.build_customer_table(spark, odd_dir, "customers_check", str(tmp_path))
+    compare_with_sql(
+        table.drop("cluster"),
+        f"SELECT * EXCLUDE (segment), segment FROM ({segmentation.SEGMENTED_BUYERS_SQL})",
+        odd_dir,
+    )
+    for report, sql in (
+        (segmentation.segment_distribution, segmentation.SEGMENT_DISTRIBUTION_SQL),
+        (segmentation.segment_metrics, segmentation.SEGMENT_METRICS_SQL),
+        (segmentation.customer_segmentation_report, segmentation.CUSTOMER_SEGMENTATION_REPORT_SQL),
+    ):
+        result = report(spark, odd_dir, buyers=spark.table("customers_check"))
+        assert not any("shop_events" in path for path in result.inputFiles())
+        compare_with_sql(result, sql, odd_dir)
+    again = {tuple(r) for r in jobs.customer_clusters(spark, odd_dir, buyers=table).collect()}
+    assert again == {tuple(r) for r in table.select("customer_id", "cluster").collect()}
+
+
+def test_no_buyers_give_an_empty_table(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/shop_events.parquet").limit(0).write.parquet(str(tmp_path / "shop_events.parquet"))
+    assert jobs.build_customer_table(spark, str(tmp_path), "no_customers_check", str(tmp_path)).count() == 0

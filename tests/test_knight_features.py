@@ -13,6 +13,7 @@ from shoplens.plans import knight_features as jobs
 
 CASES = [
     (jobs.validate_feature_tables, jobs.VALIDATE_FEATURE_TABLES_SQL),
+    (jobs.feature_drift, jobs.FEATURE_DRIFT_SQL),
     (jobs.feature_profile, jobs.FEATURE_PROFILE_SQL),
     (jobs.class_distribution, jobs.CLASS_DISTRIBUTION_SQL),
     (jobs.class_histograms, jobs.CLASS_HISTOGRAMS_SQL),

@@ -34,3 +34,17 @@ def test_box_example(spark):
 def test_empty_column(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert quantiles.exact_quantiles(df, "x", [0.5]) == {0.5: None}
+
+
+def test_distribution_distance_matches_numpy_across_ranges(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "VALUES_PER_RANGE", 7)
+    rng = np.random.default_rng(3)
+    a, b = np.round(rng.normal(size=300), 1), np.round(rng.normal(0.4, 1.3, size=500), 1)
+    first = spark.createDataFrame([(float(v), 1.0, None) for v in a] + [(None, 2.0, None), (float("nan"), 3.0, None)], "x double, same double, none double")
+    second = spark.createDataFrame([(float(v), 1.0, 1.0) for v in b], "x double, same double, none double")
+    at = np.unique(np.concatenate([a, b]))
+    expected = np.abs((a[:, None] <= at).mean(axis=0) - (b[:, None] <= at).mean(axis=0)).max()
+    got = quantiles.distribution_distances(first, second, ["x", "none"])
+    assert got["x"] == pytest.approx(expected, abs=1e-12) and got["none"] is None
+    assert quantiles.distribution_distances(second, first, ["x"]) == {"x": got["x"]}
+    assert quantiles.distribution_distances(first, first, ["x", "same"]) == {"x": 0.0, "same": 0.0}
