@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, units and names become typed placehold
 words lose case and punctuation. Windows of template words are matched by hash. In each window
 that a document shares with a question, the values in the placeholders must fit: one
 value of the question always stands for the same value of the document. All of it is Spark
-SQL expressions; a document's text is read once and only hashes of its windows are joined.
+SQL expressions. One hash a word and one a window find the documents that share any window with a
+question; values are compared in those documents alone.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.joins import broadcast_if_small
+from shoplens.llm.stored import stored
 
 WINDOW_WORDS = 8
 # Share of a question's windows that a document must have to count as a leak.
@@ -25,11 +27,13 @@ UNITS = "kg|mg|g|km|cm|mm|m|mi|ft|in|lb|oz|ml|l|s|ms|min|h|hours?|minutes?|secon
 # A capital after a word that does not end a sentence starts a name. At the start of a sentence it may
 # start any word, so a text that has the same word as a name elsewhere is read both ways.
 NAME = (r"\p{Lu}(?<=[\p{L}\p{N},;]\x20\p{Lu})\p{Ll}+", " #name=$0 ")
+# A number starts neither in a word nor in the middle of joined numbers.
 NUMBERS = (
-    (rf"(?<![\p{{L}}\p{{N}}=])(\d+(?:[.,:/]\d+)*)\x20?({UNITS})(?![\p{{L}}\p{{N}}])", " #number=$1 #unit=$2 "),
-    (r"(?<![\p{L}\p{N}=])(\d+(?:[.,:/]\d+)*)(?![\p{L}\p{N}])", " #number=$1 "),
+    (rf"(?<![\p{{L}}\p{{N}}=])(?<!\p{{N}}[.,:/])(\d++(?:[.,:/]\d++)*+)\x20?({UNITS})(?![\p{{L}}\p{{N}}])", " #number=$1 #unit=$2 "),
+    (r"(?<![\p{L}\p{N}=])(?<!\p{N}[.,:/])(\d++(?:[.,:/]\d++)*+)(?![\p{L}\p{N}])", " #number=$1 "),
 )
-BETWEEN_WORDS = r"(?:[^\p{L}\p{N}#=.,:/]|[.,:/](?!\p{N}))+"
+# Possessive repeats, here and above, keep the matcher from recursing on long runs.
+BETWEEN_WORDS = r"[^\p{L}\p{N}#=.,:/]++|[.,:/](?!\p{N})"
 
 
 def _marked(text: Column) -> Column:
@@ -48,11 +52,43 @@ def _template_words(text: Column) -> Column:
 
 def _with_first_names(text: Column, valued: Column) -> Column:
     """The template words ``valued`` with names at the start of sentences as placeholders too; null if there are none."""
-    names = F.array_distinct(F.filter(valued, lambda w: w.startswith("#name=")))
     cased = F.array_remove(F.split(_marked(text), BETWEEN_WORDS), "")
-    name = F.lit("#name=")
-    read = F.zip_with(valued, cased, lambda w, c: F.when((c != w) & F.array_contains(names, F.concat(name, w)), F.concat(name, w)).otherwise(w))
-    return F.when(F.exists(valued, lambda w: w.startswith("#name=")), F.nullif(read, valued))
+    marked = F.filter(valued, lambda w: w.startswith("#name="))
+    capitals = F.transform(F.filter(cased, lambda c: c.rlike(r"^\p{Lu}")), lambda c: F.concat(F.lit("#name="), F.lower(c)))
+
+    # Going through an array of one, the names that also start a sentence are worked out once.
+    def read(names: Column) -> Column:
+        def word(w: Column, c: Column) -> Column:
+            name = F.concat(F.lit("#name="), w)
+            return F.when((c != w) & F.array_contains(names, name), name).otherwise(w)
+
+        return F.when(F.size(names) > 0, F.zip_with(valued, cased, word))
+
+    return F.when(F.exists(valued, lambda w: w.startswith("#name=")), F.transform(F.array(F.array_intersect(marked, capitals)), read)[0])
+
+
+def _template_hashes(texts: DataFrame) -> DataFrame:
+    """``id`` and ``words``: hashes of a text's template words, one row for each way to read its names."""
+    plain = texts.select("id", "text", F.explode(F.array(_template_words(F.col("text")))).alias("plain")).where(F.size("plain") > 0)
+    readings = plain.select("id", F.explode(F.array("plain", _with_first_names(F.col("text"), F.col("plain")))).alias("valued")).where("valued IS NOT NULL")
+    template = F.transform("valued", lambda w: F.xxhash64(F.when(w.startswith("#"), F.substring_index(w, "=", 1)).otherwise(w)))
+    return readings.select("id", template.alias("words"))
+
+
+def _window_keys(width: int) -> Column:
+    """One hash for every window of ``width`` hashes in the column ``words``."""
+    starts = F.sequence(F.lit(0), F.size("words") - width)
+    keys = F.transform(starts, lambda at: F.xxhash64(*[F.get("words", at + i) for i in range(width)]))
+    return F.when(F.size("words") >= width, keys).otherwise(F.array().cast("array<long>"))
+
+
+def possible_leaks(texts: DataFrame, questions: DataFrame, widths: list[int]) -> DataFrame:
+    """Ids of the texts that share a window of template words with a question, whatever the values in its placeholders."""
+    asked = _template_hashes(questions)
+    own_width = F.least(F.size("words"), F.lit(WINDOW_WORDS))
+    keys = asked.select(F.explode(F.coalesce(*[F.when(own_width == w, _window_keys(w)) for w in widths])).alias("key")).distinct()
+    windows = _template_hashes(texts).select("id", F.explode(F.concat(*[_window_keys(w) for w in widths])).alias("key"))
+    return windows.join(broadcast_if_small(stored(keys)), "key", "left_semi").select("id").distinct()
 
 
 def template_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -95,17 +131,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     Returns ``doc_id``, ``item_id``, ``share`` (of the question's windows found in the
     document) and ``changed_slots`` (placeholders with another value than in the question).
     A question with fewer than ``WINDOW_WORDS`` words must occur whole. Null and empty texts
-    match nothing; repeated rows count once; other columns are ignored.
+    match nothing, nor do documents without an id; repeated rows count once; other columns are ignored.
     """
     questions = benchmark.select(F.col(item_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null").distinct()
     sizes = questions.select("id", F.size(_template_words(F.col("text"))).alias("n")).where("n > 0")
-    widths = sorted(r["width"] for r in sizes.select(F.least("n", F.lit(WINDOW_WORDS)).alias("width")).distinct().collect())
+    widths = sorted(r["width"] for r in sizes.select(F.least("n", F.lit(WINDOW_WORDS)).alias("width")).distinct().collect()) or [WINDOW_WORDS]
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    item_windows = template_windows(questions, widths or [WINDOW_WORDS])
+    texts = texts.join(broadcast_if_small(stored(possible_leaks(texts, questions, widths))), "id", "left_semi")
+    item_windows = template_windows(questions, widths)
     # A long question is looked up by full windows only.
-    item_windows = item_windows.join(F.broadcast(sizes) if len(widths) < 2 else sizes, "id").where(F.col("width") == F.least("n", F.lit(WINDOW_WORDS)))
+    item_windows = item_windows.join(broadcast_if_small(sizes), "id").where(F.col("width") == F.least("n", F.lit(WINDOW_WORDS)))
     keys = item_windows.select("key", "width", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), (F.col("n") - F.col("width") + 1).alias("n_windows"))
-    hits = template_windows(texts, widths or [WINDOW_WORDS]).join(broadcast_if_small(keys), ["key", "width"])
+    hits = template_windows(texts, widths).join(broadcast_if_small(keys), ["key", "width"])
 
     pairs = F.transform(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc")))
     fitting = hits.withColumn("pairs", pairs).where(F.size(F.array_distinct("pairs")) == F.size(F.array_distinct("item_slots")))
