@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,8 @@ MAX_FREQUENT_WORDS = 500_000
 MAX_FREQUENT_RUNS = 1_000_000
 # Contexts shorter than this have at most 65,536 rows and are held by every task.
 JOINED_ORDER = 2
+# Row numbers of one task start at its partition number times this.
+ROWS_PER_TASK = 1 << 33
 # Without any context every byte is equally likely.
 ANY_BYTE = float(np.log10(1 / 256))
 
@@ -187,7 +190,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_
     Returns per row ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (log10 probability by smoothed word frequencies) and
     ``score`` (log10 probability by prediction from partial matches). Null counts as an empty
-    text. Ids must be unique; other columns are ignored. Without training texts every byte and
+    text. Equal rows get equal figures; other columns are ignored. Without training texts every byte and
     every token is equally likely.
     """
     spark = docs.sparkSession
@@ -209,26 +212,29 @@ def score_documents(docs: DataFrame, training: DataFrame, id_column: str = "doc_
 
     rare_type = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("times", T.LongType())]))
     fields = (("n_tokens", T.LongType()), ("frequent", T.LongType()), ("logs", T.DoubleType()), ("rare", rare_type), ("run_logs", T.DoubleType()), ("rare_runs", rare_type))
-    schema = T.StructType([source.schema["doc_id"], *(T.StructField(c, t) for c, t in fields)])
+    schema = T.StructType([T.StructField("row", T.LongType()), source.schema["doc_id"], *(T.StructField(c, t) for c, t in fields)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent_words, frequent_runs = tables.value
+        row = TaskContext.get().partitionId() * ROWS_PER_TASK
         for batch in text_slices(batches, "text"):
             hashes, first = word_hashes(batch.column("text"))
             n_found, value, rare = looked_up(hashes, np.repeat(np.arange(batch.num_rows), np.diff(first)), batch.num_rows, frequent_words)
             _, run_value, rare_runs = looked_up(*predicted_runs(batch.column("text")), batch.num_rows, frequent_runs)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first) + 1), pa.array(n_found), pa.array(value), rare, pa.array(run_value), rare_runs], names=schema.names)
+            rows = pa.array(row + np.arange(batch.num_rows))
+            row += batch.num_rows
+            yield pa.RecordBatch.from_arrays([rows, batch.column("doc_id"), pa.array(np.diff(first) + 1), pa.array(n_found), pa.array(value), rare, pa.array(run_value), rare_runs], names=schema.names)
 
     scored = stored(source.mapInArrow(score, schema))
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).select("doc_id", "word.key", "word.times")
-    known = rare.join(words.where(F.col("n") < frequent_from), "key").groupBy("doc_id").agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("found_logs"))
-    rare_runs = scored.select("doc_id", F.explode("rare_runs").alias("run")).select("doc_id", "run.key", "run.times")
+    rare = scored.select("row", F.explode("rare").alias("word")).select("row", "word.key", "word.times")
+    known = rare.join(words.where(F.col("n") < frequent_from), "key").groupBy("row").agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("found_logs"))
+    rare_runs = scored.select("row", F.explode("rare_runs").alias("run")).select("row", "run.key", "run.times")
     values = run_logs(stored(rare_runs.select("key").distinct()), logs)
-    joined = rare_runs.join(values, "key", "left").groupBy("doc_id").agg(F.sum(F.col("times") * F.coalesce("value", F.lit(ANY_BYTE))).alias("joined_logs"))
+    joined = rare_runs.join(values, "key", "left").groupBy("row").agg(F.sum(F.col("times") * F.coalesce("value", F.lit(ANY_BYTE))).alias("joined_logs"))
     unknown = F.col("n_tokens") - 1 - F.col("frequent") - F.coalesce("found", F.lit(0))
     base = F.col("logs") + F.coalesce("found_logs", F.lit(0.0)) + unknown * F.log10(F.lit(0.5)) + F.lit(end_value) - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (kinds + 1)))
     n_known = F.col("n_tokens") - unknown - F.lit(0 if ends else 1)
     score_value = F.col("run_logs") + F.coalesce("joined_logs", F.lit(0.0))
-    return scored.join(known, "doc_id", "left").join(joined, "doc_id", "left").select(
+    return scored.join(known, "row", "left").join(joined, "row", "left").select(
         "doc_id", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), score_value.alias("score")
     )

@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from shoplens.llm.text_units import prepare_workers, text_slices
 from shoplens.llm.tokens import encoder, with_end_ids
 
+# Text encoded at once; smaller than elsewhere, as encoder, ids and text share the memory of a task.
+SLICE_BYTES = 1 << 19
+
 # Sequence numbers of one task start at its partition number times this.
 SEQUENCES_PER_TASK = 1 << 36
 
@@ -52,7 +55,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = 2048, end_id
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
         number = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             ids, first = with_end_ids(*encode(batch.column("text")), end_id)
             tokens = np.diff(first)
             pieces = [binary_lengths(n, longest) for n in tokens.tolist()]

@@ -94,7 +94,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
     """64-bit hash of each byte span; with ``fold``, A-Z and a-z count as equal."""
     if len(_powers.get("up", ())) < len(data) + 1:
-        size = max(len(data) + 1, SLICE_BYTES)
+        size = 1 << len(data).bit_length()
         for name, factor in (("up", _POWER), ("down", _POWER_INVERSE)):
             steps = np.full(size, factor, np.uint64)
             steps[0] = 1

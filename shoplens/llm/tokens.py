@@ -22,7 +22,7 @@ from shoplens.llm.text_units import IS_SPACE, span_hashes, text_bytes
 # control characters 1C-1F may; the marker is read as one special token.
 UNCERTAIN = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x1C-\x1F]|<\|endoftext\|>"
 
-# Pieces remembered per worker process, about 100 bytes each.
+# Pieces remembered per worker process, about 50 bytes each.
 MAX_PIECES = 1_000_000
 
 _LETTER_OR_DIGIT = np.zeros(256, bool)
@@ -53,7 +53,9 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes of all known pieces in ascending order, and each one's place in the arrays below.
+        self.known = np.zeros(0, np.uint64)
+        self.places = np.zeros(0, np.int64)
         self.firsts = np.zeros(1 << 16, np.int64)
         self.counts = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 18, np.uint32)
@@ -66,7 +68,8 @@ class TextEncoder:
             return [t.id for t in self.model.tokenize(charmap_decode(piece, "strict", BYTE_CHARACTERS)[0])]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Keep the ids of new pieces behind those of all known ones."""
         encoded = list(map(self._piece_ids, pieces))
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))
@@ -79,7 +82,6 @@ class TextEncoder:
         self.firsts[n : n + len(counts)] = self.used + np.cumsum(counts) - counts
         self.ids[self.used : self.used + len(ids)] = ids
         self.used += len(ids)
-        self.known.update(zip(hashes, range(n, n + len(hashes))))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and where each text's ids start (one more than texts).
@@ -101,13 +103,18 @@ class TextEncoder:
         hashes, where, inverse = np.unique(span_hashes(data, starts, ends, fold=False), return_index=True, return_inverse=True)
         if len(self.known) > self.max_pieces:
             self._forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            raw = data.tobytes()
-            spans = zip(starts[where[new]].tolist(), ends[where[new]].tolist())
-            self._learn([keys[i] for i in new], [raw[a:b] for a, b in spans])
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[inverse]
+        at = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), bool)
+        met = at < len(self.known)
+        new[met] = self.known[at[met]] != hashes[met]
+        if new.any():
+            text = memoryview(data)
+            self._learn([bytes(text[a:b]) for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist())])
+            first = len(self.places)
+            self.known = np.insert(self.known, at[new], hashes[new])
+            self.places = np.insert(self.places, at[new], first + np.arange(int(new.sum())))
+            at = np.searchsorted(self.known, hashes)
+        entry = self.places[at][inverse]
         counts = self.counts[entry]
         total = np.concatenate(([0], np.cumsum(counts)))
         source = np.repeat(self.firsts[entry] - total[:-1], counts) + np.arange(total[-1])
