@@ -7,15 +7,20 @@ per task, not one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import CART, PURCHASE, VIEW
+from shoplens.functions.columns import CART, PERIOD_START, PURCHASE, VIEW
 
 MONEY = "decimal(20,2)"
 
+# Accuracy of the daily sketches: buyers within about 1%, price ranks within about half a percent.
+BUYER_SKETCH_BITS = 14
+PRICE_SKETCH_SIZE = 800
+
 
 def event_distribution(events: DataFrame) -> DataFrame:
     """Rows per raw event type with their share of all rows, largest first.
@@ -134,3 +139,37 @@ def category_brand_sales(purchases: DataFrame) -> DataFrame:
     )
     everything = F.sum("revenue").over(Window.partitionBy()).cast("double")
     return sales.withColumn("revenue_pct", F.try_divide(100 * F.col("revenue").cast("double"), everything))
+
+
+def daily_summaries(purchases: DataFrame) -> DataFrame:
+    """One small row per day that longer periods can be answered from.
+
+    Distinct buyers and prices are kept as sketches, which merge: 16 KB and about 10 KB a day at most,
+    however many purchases there are.
+    """
+    return purchases.groupBy("date").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY).alias("sales"),
+        F.count("price").alias("prices"),
+        F.hll_sketch_agg("user_id", BUYER_SKETCH_BITS).alias("buyer_sketch"),
+        F.kll_sketch_agg_double(F.col("price").cast("double"), PRICE_SKETCH_SIZE).alias("price_sketch"),
+    )
+
+
+def period_sales_summary(daily: DataFrame, first_day: dt.date = PERIOD_START.date()) -> DataFrame:
+    """Purchases, revenue, estimated buyers and price quartiles per day, week, month and in total.
+
+    ``daily`` holds ``daily_summaries``. Weeks start on Monday, the total on ``first_day``. Quartiles are
+    prices that occur; their ranks are within about half a percent.
+    """
+    starts = {"day": F.col("date"), "week": F.trunc("date", "week"), "month": F.trunc("date", "month"), "total": F.lit(first_day)}
+    periods = F.array(*[F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in starts.items()])
+    merged = daily.select(F.inline(periods), "purchases", "sales", "prices", "buyer_sketch", "price_sketch").groupBy("period", "start").agg(
+        F.sum("purchases").alias("purchases"),
+        F.sum("sales").cast(MONEY).alias("sales"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyer_sketch")).alias("customers"),
+        F.sum("prices").alias("prices"),
+        F.kll_merge_agg_double("price_sketch", PRICE_SKETCH_SIZE).alias("price_sketch"),
+    )
+    quartiles = [F.when(F.col("prices") > 0, F.kll_sketch_get_quantile_double("price_sketch", F.lit(q))).alias(name) for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
+    return merged.select("period", "start", "purchases", "sales", "customers", *quartiles)

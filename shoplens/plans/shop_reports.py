@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import distributions, purchases, reports
+from shoplens.sources.catalog import replace_table
 from shoplens.tables import SHOP_EVENTS, read_table
 
+DAILY_SUMMARY_TABLE = "daily_sales_summary"
+
 EVENT_COLUMNS_READ = ["event_time", "event_type", "product_id", "price", "user_id"]
 
 
@@ -59,6 +62,13 @@ def daily_spend_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_spend_per_customer(purchases.purchase_calendar_rows(_events(spark, data_dir)))
 
 
+def period_sales_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store one sales summary per day in the table ``daily_sales_summary`` and answer all periods from it."""
+    bought = purchases.with_calendar(purchases.period_purchases(_events(spark, data_dir)))
+    daily = replace_table(reports.daily_summaries(bought), DAILY_SUMMARY_TABLE, root, sort_by=["date"])
+    return reports.period_sales_summary(daily)
+
+
 def describe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of priced purchase prices."""
     return distributions.describe_prices(purchases.priced_purchases(_events(spark, data_dir)))
