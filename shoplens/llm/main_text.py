@@ -3,16 +3,19 @@
 A page is a row of text blocks, each under a path of tags from the root. Text length and
 punctuation are added up per path and divided by the number of blocks, so that paths of
 running text stand out from paths of menus and notes. The ratios are smoothed over
-neighbouring blocks and weighted by what the tags themselves say, and blocks above a threshold
-give the text.
+neighbouring blocks and weighted by what the tags themselves say. Blocks above a threshold show
+where the text is; everything else in the same part of the page belongs to it, such as lists,
+tables and headings, unless it is a menu, a notice or a comment.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +39,10 @@ AROUND_NAMES = re.compile(
 )
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 ARTICLE = {"article", "main"}
+PAGE = {"html", "body"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Name, whether around the article, article number and own number of what holds the whole page.
+OUTSIDE = ("", False, 0, 0)
 # Classes of these speak of the page's layout, such as "has-sidebar".
 NAMED_FREELY = {"html", "body"} | ARTICLE
 # Tags that a new one of the given kind closes if they are still open.
@@ -51,23 +58,39 @@ ARTICLE_WEIGHT = 2
 SMOOTHING = (0.25, 0.5, 0.25)
 
 
-def page_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
-    """Text blocks in page order: path of tags, text, whether it lies around the article, and whether inside one.
+class Block(NamedTuple):
+    """A text block: its path of tags, whether it lies around the article, and the numbers of the elements that hold it.
+
+    ``article`` is the nearest article element, ``part`` the element around the block's own; both are 0
+    if there is none. The whole page is no part.
+    """
+
+    path: str
+    text: str
+    around: bool
+    article: int
+    part: int
+    holders: tuple[int, ...]
+
+
+def page_blocks(html: str) -> list[Block]:
+    """Text blocks in page order.
 
     White space inside a block is one space. Unclosed and misplaced tags are taken as browsers do:
     a new block ends an open paragraph, and an end tag closes what is still open inside it.
     """
-    blocks: list[tuple[str, str, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []
+    blocks: list[Block] = []
+    stack: list[tuple[str, bool, int, int]] = []
     parts: list[str] = []
-    at = 0
+    at = number = 0
 
     def finish() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            _, around, article = stack[-1] if stack else ("", False, False)
-            blocks.append(("/".join(s[0] for s in stack), text, around, article))
+            _, around, article, _ = stack[-1] if stack else OUTSIDE
+            part = stack[-2] if len(stack) > 1 else OUTSIDE
+            blocks.append(Block("/".join(s[0] for s in stack), text, around, article, 0 if part[0] in PAGE else part[3], tuple(s[3] for s in stack)))
 
     def add(raw: str) -> None:
         if raw:
@@ -97,38 +120,54 @@ def page_blocks(html: str) -> list[tuple[str, str, bool, bool]]:
                 stack.pop()
             while stack and stack[-1][0] in CLOSES.get(name, ()):
                 stack.pop()
-            _, around, article = stack[-1] if stack else ("", False, False)
+            _, around, article, _ = stack[-1] if stack else OUTSIDE
+            number += 1
             names = " ".join(a or b or c for a, b, c in NAMED.findall(tag[3])) if tag[3] else ""
             around = around or name in AROUND or bool(names and name not in NAMED_FREELY and AROUND_NAMES.search(names))
-            stack.append((name, around, article or name in ARTICLE))
+            stack.append((name, around, number if name in ARTICLE else article, number))
     add(html[at:])
     finish()
     return blocks
 
 
-def main_text(html: str | None) -> str:
-    """Blocks chosen by the ratios of their paths, joined by blank lines; empty if there are none."""
-    blocks = page_blocks(html or "")
+def chosen_blocks(blocks: list[Block]) -> list[bool]:
+    """Which blocks the ratios of their paths choose."""
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, _, _ in blocks:
-        total = totals[path]
-        total[0] += len(text)
-        total[1] += len(PUNCTUATION.findall(text))
+    for block in blocks:
+        total = totals[block.path]
+        total[0] += len(block.text)
+        total[1] += len(PUNCTUATION.findall(block.text))
         total[2] += 1
     ratio = {path: length / n * (1 + marks / n) for path, (length, marks, n) in totals.items()}
-    by_block = [0.0 if around else ratio[path] for path, _, around, _ in blocks]
-    padded = [0.0, *by_block, 0.0]
+    padded = [0.0, *(0.0 if block.around else ratio[block.path] for block in blocks), 0.0]
     smooth: dict[str, float] = defaultdict(float)
-    for i, (path, _, _, _) in enumerate(blocks):
-        smooth[path] += sum(w * r for w, r in zip(SMOOTHING, padded[i : i + 3])) / totals[path][2]
-    best = max(smooth.values(), default=0.0)
-    in_article = any(article and not around and smooth[path] == best for path, _, around, article in blocks)
+    for i, block in enumerate(blocks):
+        smooth[block.path] += sum(w * r for w, r in zip(SMOOTHING, padded[i : i + 3])) / totals[block.path][2]
+    # Smoothing alone would lift a short note beside the text, so its own ratio counts as much.
+    smooth = {path: math.sqrt(value * ratio[path]) for path, value in smooth.items()}
+    best = max((smooth[block.path] for block in blocks if not block.around), default=0.0)
+    in_article = any(block.article and not block.around and smooth[block.path] == best for block in blocks)
 
-    def fused(path: str, around: bool, article: bool) -> float:
-        weight = (ARTICLE_WEIGHT if article else 1 / ARTICLE_WEIGHT) if in_article else 1
-        return 0.0 if around else smooth[path] * weight
+    def fused(block: Block) -> float:
+        weight = (ARTICLE_WEIGHT if block.article else 1 / ARTICLE_WEIGHT) if in_article else 1
+        return 0.0 if block.around else smooth[block.path] * weight
 
-    return "\n\n".join(text for path, text, around, article in blocks if (score := fused(path, around, article)) > 0 and score >= LEAST_RATIO * best)
+    return [(score := fused(block)) > 0 and score >= LEAST_RATIO * best for block in blocks]
+
+
+def main_text(html: str | None) -> str:
+    """The text of the parts of the page that the ratios choose, joined by blank lines; empty if there are none.
+
+    A part is the article element around a chosen block or, without one, the element in which the
+    block stands beside others. A heading right before the text belongs to it too.
+    """
+    blocks = page_blocks(html or "")
+    chosen = chosen_blocks(blocks)
+    parts = {block.article or block.part for block, is_chosen in zip(blocks, chosen) if is_chosen} - {0}
+    kept = [is_chosen or (not block.around and not parts.isdisjoint(block.holders)) for block, is_chosen in zip(blocks, chosen)]
+    for i in range(len(blocks) - 2, -1, -1):
+        kept[i] = kept[i] or (kept[i + 1] and not blocks[i].around and blocks[i].path.rsplit("/", 1)[-1] in HEADINGS)
+    return "\n\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", keep: tuple[str, ...] = ("url",)) -> DataFrame:
