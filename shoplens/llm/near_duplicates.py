@@ -6,7 +6,8 @@ empty bins borrow from full ones by optimal densification. Bands of the signatur
 similar documents into common buckets. In a bucket every document is compared with a
 few centres only, by a short sketch of the signature, so the pairs grow with the documents and
 not with their square. The most similar pairs of each document are confirmed on full sets. Buckets that still hold documents of
-different groups get new centres, turn by turn, until a turn confirms no further link.
+different groups get new centres, turn by turn, until a turn confirms no further link. By then nearly all groups
+are complete. A last pass compares what is left in full: in every bucket, all documents outside its largest group with all others.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ CENTRES = (2, 16, 48)
 CONFIRMED = (1, 12, 24)
 # Centres that a document names in one bucket.
 NAMED = 3
+# Documents on each side of one comparison in the last pass; larger buckets are cut into blocks of this size.
+BLOCK_ROWS = 2_048
 
 # For an empty bin, the bins to borrow from in turn; the order depends on the bin alone.
 _DONORS = (mix(np.arange(1024 * BINS, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(1024, BINS)
@@ -152,6 +155,60 @@ def star_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return chosen.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
+def agreeing_rows(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs of two sets of sketches that agree in at least ``LEAST_AGREEMENT`` bins."""
+    found = []
+    step = max(1, (1 << 17) // max(1, len(two)))
+    for start in range(0, len(one), step):
+        differing = np.zeros((len(one[start : start + step]), len(two)), np.uint8)
+        for word in range(one.shape[1]):
+            bits = one[start : start + step, word, None] ^ two[None, :, word]
+            bits |= bits >> np.uint64(2)
+            bits |= bits >> np.uint64(1)
+            differing += np.bitwise_count(bits & np.uint64(0x1111111111111111))
+        i, j = np.nonzero(differing <= BINS - LEAST_AGREEMENT)
+        found.append((i + start, j))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
+
+
+def open_pairs(placed: DataFrame) -> DataFrame:
+    """All pairs of documents that share a bucket, belong to different components and have agreeing sketches.
+
+    ``placed`` is as for ``star_pairs``. Documents of a bucket's largest component are only compared with
+    those outside it, so a bucket costs its size times the number of documents outside. Both sides are cut into
+    blocks; a task holds two blocks, however large the bucket is.
+    """
+    id_type = placed.schema["doc_id"].dataType.simpleString()
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("largest")).where("n > largest")
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(rows / BLOCK_ROWS).cast("int")
+
+    rows = placed.join(sizes, "bucket").withColumns({"outside": blocks(F.col("n") - F.col("largest")), "all": blocks(F.col("n")), "drawn": F.xxhash64("doc_id")})
+    kept = ["bucket", "doc_id", "component", "sketch"]
+    members = rows.select(*kept, F.lit(False).alias("seeks"), F.pmod("drawn", "all").alias("block"), F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("seekers"))
+    seekers = rows.where("component != main").select(*kept, F.lit(True), F.explode(F.sequence(F.lit(0), F.col("all") - 1)), F.pmod("drawn", "outside"))
+    met = members.union(seekers).groupBy("bucket", "block", "seekers").agg(F.collect_list(F.struct("doc_id", "component", "seeks", "sketch")).alias("rows"))
+    columns = met.select(*(F.col(f"rows.{c}").alias(c) for c in ("doc_id", "component", "seeks")), F.flatten("rows.sketch").alias("sketch"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, components, seeks, sketches = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "seeks", "sketch"))
+                sketches = sketches.view(np.uint64).reshape(len(ids), -1)
+                one, two = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+                if len(one) and len(two):
+                    a, b = agreeing_rows(sketches[one], sketches[two])
+                    a, b = one[a], two[b]
+                    foreign = components[a] != components[b]
+                    a, b = ids[a[foreign]], ids[b[foreign]]
+                    type_ = batch.column("doc_id").type.value_type
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b), type_), pa.array(np.maximum(a, b), type_)], names=["a", "b"])
+
+    return columns.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct()
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Keep pairs with ``100 * intersection >= percent * union`` on full shingle sets."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -180,16 +237,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
     shared = stored(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
     company = shared.groupBy("doc_id").agg(F.sum("n").alias("company")).join(classes.select("doc_id", "sketch"), "doc_id")
     placed = shared.join(company, "doc_id").select("doc_id", "bucket", "company", "sketch", F.col("doc_id").alias("component"))
-    links, labels, turn = None, None, 0
-    while True:
+    links, labels, tested, turn, last = None, None, None, 0, False
+    while not last:
         if turn:
             # Buckets within one group are settled and drop out.
             open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
             placed = stored(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"))
         pairs = stored(star_pairs(placed, turn))
         found = stored(confirmed_links(pairs, source, percent))
+        tested = pairs if tested is None else tested.union(pairs)
         if found.isEmpty():
-            break
+            last = True
+            found = stored(confirmed_links(stored(open_pairs(placed).join(tested, ["a", "b"], "left_anti")), source, percent))
+            if found.isEmpty():
+                break
         links = found if links is None else links.union(found)
         labels = connected_components(links)
         placed = placed.drop("component").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", "company", "sketch", F.coalesce("component", "doc_id").alias("component"))
