@@ -10,6 +10,7 @@ each text once and shuffles nothing.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ HEX = "[0-9a-f]{16,}"
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
 LEAST_ASSIGNED = 12
 
+# Items of an array that are handled together, see _blocks.
+BLOCK_ITEMS = 256
+
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -32,18 +36,46 @@ LEAST_MEAN_RATIO = 0.5
 MAX_SAMPLE_DOCUMENTS = 2_000
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, also where ``use`` reads it for every item of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK_ITEMS``; an empty one gives one empty block.
+
+    Every step that adds to an array copies it, so long lists are built block by block.
+    """
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK_ITEMS)), lambda i: F.slice(items, i + 1, F.lit(BLOCK_ITEMS)))
+
+
+def _before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every value of an array, all values before it combined, from 0."""
+
+    def step(state: Column, value: Column) -> Column:
+        return F.struct(combine(state["at"], value).alias("at"), F.array_append(state["before"], state["at"]).alias("before"))
+
+    return F.aggregate(values, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before")), step, lambda state: state["before"])
+
+
 def _spans(text: Column, pattern: str) -> Column:
     """Start and end of all matches in code points: what lies between matches and the matches add up to the text."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     lengths = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.char_length).alias("gap"), F.transform(matches, F.char_length).alias("match"))
 
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda total, item: total + item["gap"] + F.coalesce(item["match"], F.lit(0)))
+
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + item["gap"]
         end = start + F.coalesce(item["match"], F.lit(0))
         return F.struct(end.alias("at"), F.when(item["match"].isNull(), state["spans"]).otherwise(F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(lengths, first, step, lambda state: state["spans"])
+    def block_spans(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), F.array().cast(SPANS).alias("spans")), step, lambda state: state["spans"])
+
+    blocks = _once(lengths, _blocks)
+    return _once(blocks, lambda b: F.flatten(F.zip_with(b, _before(F.transform(b, length), lambda at, n: at + n), block_spans)))
 
 
 def _found(text: Column, pattern: str, spans: Column) -> Column:
@@ -114,16 +146,25 @@ def with_random_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
     text = F.col("text")
     table = F.lit(ratios)
     strings = F.arrays_zip(_spans(text, CANDIDATE).alias("span"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("value"))
-    known = F.concat("assign", "access", "hex")
 
-    def is_new(item: Column) -> Column:
-        return ~F.exists(known, lambda k: (k["start"] < item["span"]["end"]) & (k["end"] > item["span"]["start"]))
+    def overlaps(one: Column, two: Column) -> Column:
+        return (one["start"] < two["end"]) & (one["end"] > two["start"])
+
+    def bounded(block: Column) -> Column:
+        return F.struct(F.get(block, F.lit(0))["start"].alias("start"), F.array_max(F.transform(block, lambda k: k["end"])).alias("end"), block.alias("spans"))
 
     def is_random(item: Column) -> Column:
         ratio = F.aggregate(_pairs(item["value"]), F.lit(0.0), lambda total, pair: total + F.coalesce(F.get(table, pair), F.lit(0.0)))
         return (ratio >= LEAST_RATIO) & (ratio >= LEAST_MEAN_RATIO * F.char_length(item["value"]))
 
-    spans = F.transform(F.filter(strings, lambda item: is_random(item) & is_new(item)), lambda item: item["span"])
+    def unknown(known: Column) -> Column:
+        def is_new(item: Column) -> Column:
+            return ~F.exists(known, lambda block: F.coalesce(overlaps(block, item["span"]), F.lit(False)) & F.exists(block["spans"], lambda k: overlaps(k, item["span"])))
+
+        return F.transform(F.filter(strings, lambda item: is_random(item) & is_new(item)), lambda item: item["span"])
+
+    known = _once(F.array_sort(F.concat("assign", "access", "hex")), _blocks)
+    spans = _once(F.transform(known, bounded), unknown)
     return docs.withColumn("random", _found(text, CANDIDATE, spans))
 
 
@@ -149,15 +190,30 @@ def span_list(*kinds: str) -> Column:
 
 def redacted_text(mark: str = "<secret>") -> Column:
     """The text of ``find_secrets`` with every span, overlapping ones merged, replaced by ``mark``."""
-    spans = F.array_sort(F.concat(*KINDS))
+    text = F.col("text")
+
+    def last_end(block: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(block, lambda span: span["end"])), F.lit(0))
+
+    def block_text(block: Column, start: Column) -> Column:
+        """The text from ``start``, where the blocks before end, to the end of this block's last span."""
+
+        def parts(own: Column) -> Column:
+            def step(state: Column, span: Column) -> Column:
+                fresh = span["start"] >= state["at"]
+                between = F.substring(own, state["at"] - start + 1, span["start"] - state["at"])
+                return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, F.concat(state["parts"], F.array(between, F.lit(mark)))).otherwise(state["parts"]).alias("parts"))
+
+            return F.aggregate(block, F.struct(start.alias("at"), F.array().cast("array<string>").alias("parts")), step, lambda state: F.array_join(state["parts"], ""))
+
+        return _once(F.substring(text, start + 1, F.greatest(last_end(block) - start, F.lit(0))), parts)
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        between = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, F.concat(state["parts"], F.array(between, F.lit(mark)))).otherwise(state["parts"]).alias("parts"))
+    def joined(blocks: Column) -> Column:
+        ends = F.transform(blocks, last_end)
+        rest = F.substring(text, F.array_max(ends) + 1, F.char_length(text))
+        return F.concat(F.array_join(F.zip_with(blocks, _before(ends, F.greatest), block_text), ""), rest)
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(spans, first, step, lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.char_length("text"))))
+    return _once(_once(F.array_sort(F.concat(*KINDS)), _blocks), joined)
 
 
 def scan_models(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[float]:
