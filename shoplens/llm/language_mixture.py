@@ -104,7 +104,7 @@ def mixtures(column: pa.Array, models: LanguageModels) -> np.ndarray:
 
     shares, _ = _maximise(chances, first, owner, np.full((len(texts), len(models.languages)), 1 / len(models.languages)), STEPS)
     ranks = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-    best, best_value = None, None
+    best, best_value, growing = None, None, np.full(len(texts), True)
     for size in range(1, len(models.languages) + 1):
         start = np.where(ranks < size, np.maximum(shares, 1e-6), 0)
         fitted, likelihood = _maximise(chances, first, owner, start / start.sum(1, keepdims=True), REFINING_STEPS if size > 1 else 0)
@@ -112,9 +112,10 @@ def mixtures(column: pa.Array, models: LanguageModels) -> np.ndarray:
         if best is None:
             best, best_value = fitted, value
             continue
-        better = value > best_value
-        best, best_value = np.where(better[:, None], fitted, best), np.where(better, value, best_value)
-        if not better.any():
+        # Each text stops by itself at the first language that does not pay, whatever its neighbours do.
+        growing &= value > best_value
+        best, best_value = np.where(growing[:, None], fitted, best), np.where(growing, value, best_value)
+        if not growing.any():
             break
     out[texts] = best
     return out
