@@ -147,10 +147,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None,
             yield pa.RecordBatch.from_pydict({"positive": batch.column("positive"), "present": pa.array([p.tobytes() for p in packed], pa.binary())})
 
     rows = sample.mapInArrow(presence, "positive boolean, present binary").toArrow()
+    # Sorted by all features, so that the classifiers get the same rows in every run.
+    rows = rows.take(pa.array(np.argsort(np.array(rows.column("present").to_pylist(), object), kind="stable")))
     present = np.unpackbits(np.frombuffer(b"".join(rows.column("present").to_pylist()), np.uint8).reshape(rows.num_rows, -1), axis=1)[:, : len(features)].astype(np.float32)
     positive = rows.column("positive").to_numpy()
-    order = np.lexsort(present.T[:8])
-    present, positive = present[order], positive[order]
     fits = []
     for part in range(CLASSIFIERS):
         # Each classifier leaves out another part of the unlabelled texts.
