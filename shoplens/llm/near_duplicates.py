@@ -171,10 +171,11 @@ def agreeing_rows(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
-def open_pairs(placed: DataFrame) -> DataFrame:
+def open_pairs(placed: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents that share a bucket, belong to different components and have agreeing sketches.
 
-    ``placed`` is as for ``star_pairs``. Documents of a bucket's largest component are only compared with
+    ``placed`` is as for ``star_pairs``, with ``n_shingles``. Sets whose sizes alone rule out a similarity of
+    ``percent`` form no pair. Documents of a bucket's largest component are only compared with
     those outside it, so a bucket costs its size times the number of documents outside. Both sides are cut into
     blocks; a task holds two blocks, however large the bucket is.
     """
@@ -186,23 +187,23 @@ def open_pairs(placed: DataFrame) -> DataFrame:
         return F.ceil(rows / BLOCK_ROWS).cast("int")
 
     rows = placed.join(sizes, "bucket").withColumns({"outside": blocks(F.col("n") - F.col("largest")), "all": blocks(F.col("n")), "drawn": F.xxhash64("doc_id")})
-    kept = ["bucket", "doc_id", "component", "sketch"]
+    kept = ["bucket", "doc_id", "component", "n_shingles", "sketch"]
     members = rows.select(*kept, F.lit(False).alias("seeks"), F.pmod("drawn", "all").alias("block"), F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("seekers"))
     seekers = rows.where("component != main").select(*kept, F.lit(True), F.explode(F.sequence(F.lit(0), F.col("all") - 1)), F.pmod("drawn", "outside"))
-    met = members.union(seekers).groupBy("bucket", "block", "seekers").agg(F.collect_list(F.struct("doc_id", "component", "seeks", "sketch")).alias("rows"))
-    columns = met.select(*(F.col(f"rows.{c}").alias(c) for c in ("doc_id", "component", "seeks")), F.flatten("rows.sketch").alias("sketch"))
+    met = members.union(seekers).groupBy("bucket", "block", "seekers").agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "seeks", "sketch")).alias("rows"))
+    columns = met.select(*(F.col(f"rows.{c}").alias(c) for c in ("doc_id", "component", "n_shingles", "seeks")), F.flatten("rows.sketch").alias("sketch"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, components, seeks, sketches = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "seeks", "sketch"))
+                ids, components, sizes, seeks, sketches = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "n_shingles", "seeks", "sketch"))
                 sketches = sketches.view(np.uint64).reshape(len(ids), -1)
                 one, two = np.flatnonzero(seeks), np.flatnonzero(~seeks)
                 if len(one) and len(two):
                     a, b = agreeing_rows(sketches[one], sketches[two])
                     a, b = one[a], two[b]
-                    foreign = components[a] != components[b]
-                    a, b = ids[a[foreign]], ids[b[foreign]]
+                    possible = (components[a] != components[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
+                    a, b = ids[a[possible]], ids[b[possible]]
                     type_ = batch.column("doc_id").type.value_type
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b), type_), pa.array(np.maximum(a, b), type_)], names=["a", "b"])
 
@@ -235,8 +236,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
 
     buckets = band_buckets(classes)
     shared = stored(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
-    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company")).join(classes.select("doc_id", "sketch"), "doc_id")
-    placed = shared.join(company, "doc_id").select("doc_id", "bucket", "company", "sketch", F.col("doc_id").alias("component"))
+    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company")).join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    placed = shared.join(company, "doc_id").select("doc_id", "bucket", "company", "n_shingles", "sketch", F.col("doc_id").alias("component"))
     links, labels, tested, turn, last = None, None, None, 0, False
     while not last:
         if turn:
@@ -248,12 +249,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
         tested = pairs if tested is None else tested.union(pairs)
         if found.isEmpty():
             last = True
-            found = stored(confirmed_links(stored(open_pairs(placed).join(tested, ["a", "b"], "left_anti")), source, percent))
+            found = stored(confirmed_links(stored(open_pairs(placed, percent).join(tested, ["a", "b"], "left_anti")), source, percent))
             if found.isEmpty():
                 break
         links = found if links is None else links.union(found)
         labels = connected_components(links)
-        placed = placed.drop("component").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", "company", "sketch", F.coalesce("component", "doc_id").alias("component"))
+        placed = placed.drop("component").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", "company", "n_shingles", "sketch", F.coalesce("component", "doc_id").alias("component"))
         turn += 1
     if labels is not None:
         groups = groups.join(labels, F.col("class_id") == F.col("id"), "left")
