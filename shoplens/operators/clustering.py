@@ -91,39 +91,48 @@ def _kernels():
             z = z ^ (z >> np.uint64(31))
         return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
-    def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        d2 = np.zeros((x.shape[0], centres.shape[0]))
-        for j in range(x.shape[1]):
-            diff = x[:, j][:, None] - centres[:, j][None, :]
-            d2 += diff * diff
-        return d2
+    def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number and squared distance of the nearest centre of every point; ties go to the lower number.
 
-    return uniform, squared_distances
+        ``x`` has one row a feature. One centre at a time keeps every step a pass over plain vectors.
+        """
+        label, least = np.zeros(x.shape[1], np.int64), np.full(x.shape[1], np.inf)
+        for number, centre in enumerate(centres):
+            d2 = np.zeros(x.shape[1])
+            for values, at in zip(x, centre):
+                gap = values - at
+                gap *= gap
+                d2 += gap
+            np.copyto(label, number, where=d2 < least)
+            np.minimum(least, d2, out=least)
+        return label, least
+
+    return uniform, nearest
 
 
 def _seed_step(points: DataFrame, key: str, dims: list[str], configs: list[tuple[int, int]], centres: dict[int, list], step: int) -> dict[int, list[float]]:
     """The next k-means++ centre of every configuration that still needs one."""
     active = [c for c, (k, _) in enumerate(configs) if k > step]
-    uniform, squared_distances = _kernels()
+    uniform, nearest = _kernels()
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: dict[int, tuple[float, list[float]]] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf[dims].to_numpy(dtype=np.float64)
+            x = np.array([pdf[c].to_numpy(dtype=np.float64) for c in dims])
             ids = pdf[key].to_numpy(dtype=np.int64)
             for c in active:
                 u = uniform(ids, configs[c][1], step)
                 if step == 0:
                     score = np.log(u)
                 else:
-                    d2 = squared_distances(x, np.array(centres[c])).min(axis=1)
+                    _, d2 = nearest(x, np.array(centres[c]))
                     with np.errstate(divide="ignore"):
                         score = np.where(d2 > 0, np.log(u) / d2, -np.inf)
                 i = int(np.argmax(score))
                 if c not in best or score[i] > best[c][0]:
-                    best[c] = (float(score[i]), x[i].tolist())
+                    best[c] = (float(score[i]), x[:, i].tolist())
         yield pd.DataFrame(
             {"config": list(best), "score": [v[0] for v in best.values()], "centre": [v[1] for v in best.values()]}
         )
@@ -139,23 +148,23 @@ def _lloyd_step(points: DataFrame, key: str, dims: list[str], active: list[int],
     The checksum adds whole numbers, so it does not depend on the order of the rows.
     """
     d = len(dims)
-    uniform, squared_distances = _kernels()
+    uniform, nearest = _kernels()
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = {c: (np.zeros((len(centres[c]), d)), np.zeros(len(centres[c])), np.zeros(len(centres[c]), np.int64), np.zeros(len(centres[c]))) for c in active}
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf[dims].to_numpy(dtype=np.float64)
+            x = np.array([pdf[c].to_numpy(dtype=np.float64) for c in dims])
             marks = np.floor(uniform(pdf[key].to_numpy(dtype=np.int64), 0, 0) * 2**31)
             for c in active:
-                d2 = squared_distances(x, centres[c])
-                label = np.argmin(d2, axis=1)
+                label, d2 = nearest(x, centres[c])
                 total, count, members, cost = acc[c]
-                np.add.at(total, label, x)
+                for j in range(d):
+                    total[:, j] += np.bincount(label, weights=x[j], minlength=len(centres[c]))
                 count += np.bincount(label, minlength=len(centres[c]))
                 members += np.bincount(label, weights=marks, minlength=len(centres[c])).astype(np.int64)
-                cost += np.bincount(label, weights=d2[np.arange(len(x)), label], minlength=len(centres[c]))
+                cost += np.bincount(label, weights=d2, minlength=len(centres[c]))
         rows = {"config": [], "cluster": [], "n": [], "members": [], "cost": [], **{f"s{j}": [] for j in range(d)}}
         for c, (total, count, members, cost) in acc.items():
             for k in range(len(count)):

@@ -14,6 +14,15 @@ def test_spend_features_match_sql(spark, sf_dir, compare_with_sql):
     compare_with_sql(jobs.spend_features(spark, sf_dir), jobs.SPEND_FEATURES_SQL, sf_dir)
 
 
+def test_nearest_centre_matches_brute_force():
+    rng = np.random.default_rng(8)
+    points, centres = rng.integers(0, 6, size=(500, 2)).astype(float), rng.integers(0, 6, size=(9, 2)).astype(float)
+    _, nearest = clustering._kernels()
+    label, d2 = nearest(points.T, centres)
+    every = ((points[:, None] - centres[None]) ** 2).sum(axis=2)
+    assert (label == every.argmin(axis=1)).all() and (d2 == every.min(axis=1)).all()
+
+
 def test_planted_clusters_are_found(spark):
     rng = np.random.default_rng(5)
     centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0]])
