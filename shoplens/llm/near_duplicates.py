@@ -3,11 +3,14 @@
 A document is the set of its distinct five-word shingles. Documents with the same set form
 a class and only its smallest id goes on. One hash per shingle fills the bins of a signature;
 empty bins borrow from full ones by optimal densification. Bands of the signature put
-similar documents into common buckets. In a bucket every document is compared with a
-few centres only, by a short sketch of the signature, so the pairs grow with the documents and
-not with their square. The most similar pairs of each document are confirmed on full sets. Buckets that still hold documents of
-different groups get new centres, turn by turn, until a turn confirms no further link. By then nearly all groups
-are complete. A last pass compares what is left in full: in every bucket, all documents outside its largest group with all others.
+similar documents into common buckets.
+
+In very large buckets every document is first compared with a few centres only, by a short sketch of the
+signature, so the pairs grow with the documents and not with their square. The most similar pairs of each
+document are confirmed on full sets. Such buckets get new centres, turn by turn, until few documents are
+left outside their largest group or a turn confirms no further link. Then every bucket is compared in full by sketches, which
+gives neighbourhoods: documents joined by chains of similar sketches. The full sets of a neighbourhood meet in
+one task, or in blocks if it is large, and only links that join two groups leave it.
 """
 
 from __future__ import annotations
@@ -35,8 +38,12 @@ CENTRES = (2, 16, 48)
 CONFIRMED = (1, 12, 24)
 # Centres that a document names in one bucket.
 NAMED = 3
-# Documents on each side of one comparison in the last pass; larger buckets are cut into blocks of this size.
+# Documents on each side of one full comparison; larger buckets and neighbourhoods are cut into blocks of this size.
 BLOCK_ROWS = 2_048
+# Where full sets are compared, a document counts once more for every so many shingles.
+BLOCK_SHINGLES = 500
+# Comparisons with no more rows than this on both sides together are made at once for many buckets.
+FEW_ROWS = 40
 
 # For an empty bin, the bins to borrow from in turn; the order depends on the bin alone.
 _DONORS = (mix(np.arange(1024 * BINS, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(1024, BINS)
@@ -155,6 +162,13 @@ def star_pairs(placed: DataFrame, turn: int) -> DataFrame:
     return chosen.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
+def differing_bins(words: np.ndarray) -> np.ndarray:
+    """How many of the 16 bins in each word differ, where ``words`` is the exclusive or of two sketches."""
+    bits = words | words >> np.uint64(2)
+    bits |= bits >> np.uint64(1)
+    return np.bitwise_count(bits & np.uint64(0x1111111111111111))
+
+
 def agreeing_rows(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs of two sets of sketches that agree in at least ``LEAST_AGREEMENT`` bins."""
     found = []
@@ -162,52 +176,147 @@ def agreeing_rows(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndar
     for start in range(0, len(one), step):
         differing = np.zeros((len(one[start : start + step]), len(two)), np.uint8)
         for word in range(one.shape[1]):
-            bits = one[start : start + step, word, None] ^ two[None, :, word]
-            bits |= bits >> np.uint64(2)
-            bits |= bits >> np.uint64(1)
-            differing += np.bitwise_count(bits & np.uint64(0x1111111111111111))
+            differing += differing_bins(one[start : start + step, word, None] ^ two[None, :, word])
         i, j = np.nonzero(differing <= BINS - LEAST_AGREEMENT)
         found.append((i + start, j))
     return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
 
 
-def open_pairs(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents that share a bucket, belong to different components and have agreeing sketches.
-
-    ``placed`` is as for ``star_pairs``, with ``n_shingles``. Sets whose sizes alone rule out a similarity of
-    ``percent`` form no pair. Documents of a bucket's largest component are only compared with
-    those outside it, so a bucket costs its size times the number of documents outside. Both sides are cut into
-    blocks; a task holds two blocks, however large the bucket is.
+def spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Positions of pairs that connect the numbers below ``n`` as all pairs do, without a circle."""
+    labels, at, kept = np.arange(n), np.arange(len(a)), [np.zeros(0, np.int64)]
+    while True:
+        one, two = labels[a[at]], labels[b[at]]
+        at, one, two = (values[one != two] for values in (at, one, two))
+        if not len(at):
+            return np.concatenate(kept)
+        # Every group is hung below one group of a lower number.
+        high, first = np.unique(np.maximum(one, two), return_index=True)
+        kept.append(at[first])
+        parents = np.arange(n)
+        parents[high] = np.minimum(one, two)[first]
+        while (parents[parents] != parents).any():
+            parents = parents[parents]
+        labels = parents[labels]
+
+
+def largest_groups(placed: DataFrame, load: Column) -> DataFrame:
+    """Buckets with several components: the largest one as ``main``, its ``load`` as ``largest`` and that of all as ``n``."""
+    parts = placed.groupBy("bucket", "component").agg(F.sum(load).alias("n"))
+    return parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("largest")).where("n > largest")
+
+
+def facing_blocks(placed: DataFrame, load: Column) -> DataFrame:
+    """Place the documents of every bucket so that all pairs of different components meet.
+
+    Documents of a bucket's largest component only meet those outside it, so a bucket costs its size times
+    the number of documents outside. Rows with ``seeks`` are to be compared with the others of the same ``bucket``, ``block``
+    and ``seekers``. Each side has a load of about ``BLOCK_ROWS``, however large the bucket is.
     """
-    id_type = placed.schema["doc_id"].dataType.simpleString()
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    sizes = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("largest")).where("n > largest")
 
-    def blocks(rows: Column) -> Column:
-        return F.ceil(rows / BLOCK_ROWS).cast("int")
+    def blocks(total: Column) -> Column:
+        return F.ceil(total / BLOCK_ROWS).cast("int")
 
-    rows = placed.join(sizes, "bucket").withColumns({"outside": blocks(F.col("n") - F.col("largest")), "all": blocks(F.col("n")), "drawn": F.xxhash64("doc_id")})
+    rows = placed.join(largest_groups(placed, load), "bucket").withColumns({"outside": blocks(F.col("n") - F.col("largest")), "all": blocks(F.col("n")), "drawn": F.xxhash64("doc_id")})
     kept = ["bucket", "doc_id", "component", "n_shingles", "sketch"]
     members = rows.select(*kept, F.lit(False).alias("seeks"), F.pmod("drawn", "all").alias("block"), F.explode(F.sequence(F.lit(0), F.col("outside") - 1)).alias("seekers"))
     seekers = rows.where("component != main").select(*kept, F.lit(True), F.explode(F.sequence(F.lit(0), F.col("all") - 1)), F.pmod("drawn", "outside"))
-    met = members.union(seekers).groupBy("bucket", "block", "seekers").agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "seeks", "sketch")).alias("rows"))
+    return members.union(seekers)
+
+
+def similar_rows(ends: np.ndarray, components: np.ndarray, sizes: np.ndarray, seeks: np.ndarray, sketches: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a seeking and another row that may be near copies by their sketches and set sizes.
+
+    Rows pair up within the comparison that they belong to, the ``i``-th from ``ends[i]`` up to ``ends[i + 1]``, if their components differ.
+    """
+    sketches = sketches.view(np.uint64).reshape(len(seeks), -1)
+    counts = np.diff(ends)
+    owner = np.repeat(np.where(counts > FEW_ROWS, -1, np.arange(len(counts))), counts)
+    found = []
+    for step in range(1, min(FEW_ROWS, counts.max(initial=0))):
+        a = np.flatnonzero((owner[step:] == owner[:-step]) & (owner[step:] >= 0) & (seeks[step:] != seeks[:-step]))
+        a = a[differing_bins(sketches[a] ^ sketches[a + step]).sum(axis=1) <= BINS - LEAST_AGREEMENT]
+        found.append((np.where(seeks[a], a, a + step), np.where(seeks[a], a + step, a)))
+    for i in np.flatnonzero(counts > FEW_ROWS):
+        inside = seeks[ends[i] : ends[i + 1]]
+        one, two = ends[i] + np.flatnonzero(inside), ends[i] + np.flatnonzero(~inside)
+        if len(one) and len(two):
+            a, b = agreeing_rows(sketches[one], sketches[two])
+            a, b = one[a], two[b]
+            differ = components[a] != components[b]
+            found.append((a[differ], b[differ]))
+    a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*found) if found else ((), ())))
+    possible = (components[a] != components[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
+    return a[possible], b[possible]
+
+
+def neighbourhoods(placed: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``component`` of documents joined by chains of pairs that share a bucket and may be near copies.
+
+    ``placed`` is as for ``star_pairs``, with ``n_shingles``. Pairs within one of its components do not count.
+    """
+    id_type = placed.schema["doc_id"].dataType.simpleString()
+    met = facing_blocks(placed, F.lit(1)).groupBy("bucket", "block", "seekers").agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "seeks", "sketch")).alias("rows"))
     columns = met.select(*(F.col(f"rows.{c}").alias(c) for c in ("doc_id", "component", "n_shingles", "seeks")), F.flatten("rows.sketch").alias("sketch"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, components, sizes, seeks, sketches = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "n_shingles", "seeks", "sketch"))
-                sketches = sketches.view(np.uint64).reshape(len(ids), -1)
-                one, two = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-                if len(one) and len(two):
-                    a, b = agreeing_rows(sketches[one], sketches[two])
-                    a, b = one[a], two[b]
-                    possible = (components[a] != components[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
-                    a, b = ids[a[possible]], ids[b[possible]]
-                    type_ = batch.column("doc_id").type.value_type
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b), type_), pa.array(np.maximum(a, b), type_)], names=["a", "b"])
+            ids, *rows, sketches = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("doc_id", "component", "n_shingles", "seeks", "sketch"))
+            ends = np.cumsum([0, *batch.column("doc_id").value_lengths().to_numpy()])
+            a, b = similar_rows(ends, *rows, sketches, percent)
+            # A document may stand on both sides and in many buckets.
+            ids, number = np.unique(ids, return_inverse=True)
+            a, b = number[a], number[b]
+            kept = spanning_links(a, b, len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[side[kept]], batch.column("doc_id").type.value_type) for side in (a, b)], names=["a", "b"])
+
+    return connected_components(columns.mapInArrow(compare, f"a {id_type}, b {id_type}"))
+
+
+def joining_pairs(a: np.ndarray, b: np.ndarray, groups: np.ndarray, shingles: np.ndarray, ends: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Row pairs that are near copies by their full sets and join two groups that no earlier pair has joined.
+
+    ``a`` is sorted. The set of row ``i`` is ``shingles[ends[i] : ends[i + 1]]``.
+    """
+    found = []
+    if not len(a):
+        return found
+    distinct, codes = np.unique(shingles, return_inverse=True)
+    marked, sizes, groups = np.zeros(len(distinct), bool), np.diff(ends), groups.copy()
+    starts = np.flatnonzero(np.diff(a, prepend=-1))
+    for i, partners in zip(a[starts].tolist(), np.split(b, starts[1:])):
+        own = codes[ends[i] : ends[i + 1]]
+        marked[own] = True
+        for j in partners[groups[partners] != groups[i]].tolist():
+            if groups[j] == groups[i]:
+                continue
+            common = np.count_nonzero(marked[codes[ends[j] : ends[j + 1]]])
+            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                found.append((i, j))
+                groups[groups == groups[j]] = groups[i]
+        marked[own] = False
+    return found
+
+
+def remaining_links(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links that join the components of ``placed`` as all near copies among documents of common buckets do."""
+    near = stored(neighbourhoods(placed, percent).select(F.col("id").alias("doc_id"), F.col("component").alias("bucket")))
+    facing = facing_blocks(placed.drop("bucket", "company").dropDuplicates(["doc_id"]).join(near, "doc_id"), F.expr(f"1 + n_shingles div {BLOCK_SHINGLES}"))
+    sets = shingle_arrays(docs.join(near, "doc_id", "left_semi"))
+    id_type = placed.schema["doc_id"].dataType.simpleString()
 
-    return columns.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct()
+    def confirm(table: pa.Table) -> pa.Table:
+        ids, components, sizes, seeks = (table.column(c).to_numpy() for c in ("doc_id", "component", "n_shingles", "seeks"))
+        sketches, shingles = (table.column(c).combine_chunks() for c in ("sketch", "shingles"))
+        _, groups = np.unique(components, return_inverse=True)
+        a, b = similar_rows(np.array([0, len(ids)]), groups, sizes, seeks, sketches.flatten().to_numpy(), percent)
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        pairs = np.array(joining_pairs(a, b, groups, shingles.flatten().to_numpy(), np.cumsum([0, *sizes]), percent), np.int64).reshape(-1, 2)
+        type_ = table.schema.field("doc_id").type
+        return pa.table({"a": pa.array(ids[pairs[:, 0]], type_), "b": pa.array(ids[pairs[:, 1]], type_)})
+
+    return facing.join(sets, "doc_id").groupBy("bucket", "block", "seekers").applyInArrow(confirm, f"a {id_type}, b {id_type}")
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -238,23 +347,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
     shared = stored(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
     company = shared.groupBy("doc_id").agg(F.sum("n").alias("company")).join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
     placed = shared.join(company, "doc_id").select("doc_id", "bucket", "company", "n_shingles", "sketch", F.col("doc_id").alias("component"))
-    links, labels, tested, turn, last = None, None, None, 0, False
-    while not last:
-        if turn:
-            # Buckets within one group are settled and drop out.
-            open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-            placed = stored(placed.join(open_buckets.select("bucket"), "bucket", "left_semi"))
-        pairs = stored(star_pairs(placed, turn))
-        found = stored(confirmed_links(pairs, source, percent))
-        tested = pairs if tested is None else tested.union(pairs)
-        if found.isEmpty():
-            last = True
-            found = stored(confirmed_links(stored(open_pairs(placed, percent).join(tested, ["a", "b"], "left_anti")), source, percent))
+    placed = stored(placed)
+    links, labels, turn = None, None, 0
+    while True:
+        wide = largest_groups(placed, F.lit(1)).where(F.col("n") - F.col("largest") > BLOCK_ROWS)
+        crowded = stored(placed.join(wide.select("bucket"), "bucket", "left_semi"))
+        last = crowded.isEmpty()
+        found = None if last else stored(confirmed_links(stored(star_pairs(crowded, turn)), source, percent))
+        if last or found.isEmpty():
+            last, found = True, stored(remaining_links(placed, source, percent))
             if found.isEmpty():
                 break
         links = found if links is None else links.union(found)
         labels = connected_components(links)
-        placed = placed.drop("component").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", "company", "n_shingles", "sketch", F.coalesce("component", "doc_id").alias("component"))
+        if last:
+            break
+        placed = stored(placed.drop("component").join(labels, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", "company", "n_shingles", "sketch", F.coalesce("component", "doc_id").alias("component")))
         turn += 1
     if labels is not None:
         groups = groups.join(labels, F.col("class_id") == F.col("id"), "left")
