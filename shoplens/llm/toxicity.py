@@ -25,6 +25,8 @@ FEATURE_BITS = 18
 RUN_BYTES = 5
 # Longer runs count only from the space before a word.
 START_BYTES = (7, 8)
+# Text whose runs are held at once; they take about 100 bytes per text byte.
+PIECE_BYTES = 1 << 18
 
 # Bounds of the training sample, which is chosen by a hash of the ids.
 MAX_POSITIVE = 10_000
@@ -47,22 +49,45 @@ class ToxicityModel:
         return (1 / (1 + np.exp(-np.clip(present @ self.weights + self.bias, -40, 40)))).mean(1)
 
 
-def feature_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Feature number of every byte run, and the index of the text that it belongs to."""
+def feature_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature number of every byte run, and the index of the text that it belongs to, piece by piece.
+
+    Pieces hold the runs that begin in ``PIECE_BYTES`` bytes, so a long text takes no more memory than a short one.
+    """
     data, offsets = spaced_letters(column)
-    runs, texts = zip(*(byte_runs(data, offsets, width, at_word_start=width != RUN_BYTES) for width in (RUN_BYTES, *START_BYTES)))
-    hashed = np.concatenate(runs) * np.uint64(0x9E3779B97F4A7C15)
-    return (hashed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(texts)
+    for start in range(0, len(data), PIECE_BYTES):
+        stop = start + PIECE_BYTES
+        first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, stop)
+        # Runs may end behind the piece, and their text may go on further still.
+        ends = np.clip(offsets[first : last + 1], start, stop + max(RUN_BYTES, *START_BYTES)) - start
+        if len(ends) < 2:
+            continue
+        runs, texts = zip(*(byte_runs(data[start : stop + width - 1], ends, width, at_word_start=width != RUN_BYTES) for width in (RUN_BYTES, *START_BYTES)))
+        hashed = np.concatenate(runs) * np.uint64(0x9E3779B97F4A7C15)
+        yield (hashed >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(texts) + first
+
+
+def text_features(column: pa.Array) -> Iterator[np.ndarray]:
+    """Every feature of every text once, as ``(text << FEATURE_BITS) + feature``."""
+    unfinished = np.zeros(0, np.int64)
+    for runs, text in feature_runs(column):
+        found = np.sort(np.concatenate([unfinished, (text << FEATURE_BITS) + runs]))
+        found = found[np.diff(found, prepend=-1) > 0]
+        # The last text may go on in the next piece.
+        finished = np.searchsorted(found, found[-1] >> FEATURE_BITS << FEATURE_BITS) if len(found) else 0
+        yield found[:finished]
+        unfinished = found[finished:]
+    yield unfinished
 
 
 def present_features(column: pa.Array, features: np.ndarray) -> np.ndarray:
     """Per text and chosen feature, 1 if the text has it."""
     place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[features] = np.arange(len(features))
-    runs, text = feature_runs(column)
-    at = place[runs]
     present = np.zeros((len(column), len(features)), np.float32)
-    present[text[at >= 0], at[at >= 0]] = 1
+    for runs, text in feature_runs(column):
+        at = place[runs]
+        present[text[at >= 0], at[at >= 0]] = 1
     return present
 
 
@@ -123,10 +148,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None,
         held = {True: np.zeros(size, np.int32), False: np.zeros(size, np.int32)}
         for batch in text_slices(batches, "text"):
             positive = batch.column("positive").to_numpy(zero_copy_only=False)
-            runs, text = feature_runs(batch.column("text"))
-            once = np.unique(text * size + runs)
-            for kind, count in held.items():
-                count += np.bincount(once[positive[once // size] == kind] % size, minlength=size).astype(np.int32)
+            for once in text_features(batch.column("text")):
+                for kind, count in held.items():
+                    count += np.bincount(once[positive[once // size] == kind] % size, minlength=size).astype(np.int32)
         yield pa.RecordBatch.from_pydict({"positive": pa.array([True, False]), "counts": pa.array([held[True].tobytes(), held[False].tobytes()], pa.binary())})
 
     # 16 tasks send 2 MB each, whatever the size of the corpus.
